@@ -211,3 +211,103 @@ def head_rows_job(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
     lines = read_table(spark, root, "order_lines", position=True)
     return head_rows(lines, n).select("position", *LINE_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating what the queries
+# above return; the tests compare both.
+
+_DISTINCT_LINES = "WITH d AS (SELECT DISTINCT * FROM order_lines)"
+
+_FENCES = """
+f AS (SELECT quantile_cont(price, 0.25) - 1.5 * (quantile_cont(price, 0.75) - quantile_cont(price, 0.25)) AS lo,
+             quantile_cont(price, 0.75) + 1.5 * (quantile_cont(price, 0.75) - quantile_cont(price, 0.25)) AS hi
+      FROM d)"""
+
+CLEAN_ORDER_ITEMS_SQL = f"""
+{_DISTINCT_LINES},
+m AS (SELECT product_id, sum(CAST(round(price * 100) AS BIGINT)) AS s, count(price) AS n
+      FROM d WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT d.*,
+       CASE WHEN m.n > 0 THEN CAST(m.s // m.n
+            + CASE WHEN 2 * (m.s % m.n) > m.n OR (2 * (m.s % m.n) = m.n AND (m.s // m.n) % 2 = 1) THEN 1 ELSE 0 END
+            AS DOUBLE) / 100 END AS average_prices
+FROM d LEFT JOIN m ON d.product_id = m.product_id
+"""
+
+EXACT_QUANTILES_SQL = f"""
+{_DISTINCT_LINES}
+SELECT 'price' AS column_name, CAST(0.25 AS DOUBLE) AS p, quantile_cont(price, 0.25) AS value FROM d
+UNION ALL SELECT 'price', 0.5, quantile_cont(price, 0.5) FROM d
+UNION ALL SELECT 'price', 0.75, quantile_cont(price, 0.75) FROM d
+UNION ALL SELECT 'price', 0.95, quantile_cont(price, 0.95) FROM d
+UNION ALL SELECT 'freight_value', 0.25, quantile_cont(freight_value, 0.25) FROM d
+UNION ALL SELECT 'freight_value', 0.75, quantile_cont(freight_value, 0.75) FROM d
+"""
+
+IQR_FENCES_SQL = f"""
+{_DISTINCT_LINES},
+q AS (SELECT 'price' AS column_name, quantile_cont(price, 0.25) AS q25, quantile_cont(price, 0.75) AS q75 FROM d
+      UNION ALL
+      SELECT 'freight_value', quantile_cont(freight_value, 0.25), quantile_cont(freight_value, 0.75) FROM d)
+SELECT column_name, q25, q75, q75 - q25 AS iqr, q25 - 1.5 * (q75 - q25) AS lower, q75 + 1.5 * (q75 - q25) AS upper
+FROM q
+"""
+
+IQR_OUTLIERS_SQL = f"""
+{_DISTINCT_LINES},{_FENCES}
+SELECT d.* FROM d, f WHERE d.price < f.lo OR d.price > f.hi
+"""
+
+IQR_INLIERS_SQL = f"""
+{_DISTINCT_LINES},{_FENCES}
+SELECT d.* FROM d, f WHERE d.price >= f.lo AND d.price <= f.hi
+"""
+
+FREIGHT_INLIERS_SQL = f"""
+{_DISTINCT_LINES},
+f AS (SELECT quantile_cont(freight_value, 0.25) AS q25, quantile_cont(freight_value, 0.75) AS q75 FROM d)
+SELECT d.* FROM d, f
+WHERE d.freight_value >= f.q25 - 1.5 * (f.q75 - f.q25) AND d.freight_value <= f.q75 + 1.5 * (f.q75 - f.q25)
+"""
+
+PRODUCT_OUTLIERS_SQL = f"""
+{_DISTINCT_LINES},{_FENCES},
+top AS (SELECT product_id FROM d GROUP BY product_id ORDER BY count(*) DESC, product_id ASC LIMIT 1)
+SELECT d.* FROM d, f, top
+WHERE (d.price < f.lo OR d.price > f.hi) AND d.product_id = top.product_id
+"""
+
+PRODUCT_OUTLIER_COUNTS_SQL = f"""
+{_DISTINCT_LINES},{_FENCES}
+SELECT product_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE d.price < f.lo OR d.price > f.hi) AS n_outliers,
+       count(*) FILTER (WHERE d.price IS NULL) AS n_null_price
+FROM d, f GROUP BY product_id
+"""
+
+DESCRIBE_NUMERIC_SQL = f"{_DISTINCT_LINES}\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean,
+       CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS stddev, CAST(min({c}) AS DOUBLE) AS min,
+       quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75,
+       CAST(max({c}) AS DOUBLE) AS max FROM d"""
+    for c in NUMERIC_LINE_COLUMNS
+)
+
+
+def _mapping_values_sql() -> str:
+    from souk.functions.text import CATEGORY_TRANSLATION
+
+    return ", ".join(f"('{k}', '{v}')" for k, v in CATEGORY_TRANSLATION)
+
+
+CATEGORY_PRICE_SUMMARY_SQL = f"""
+{_DISTINCT_LINES},
+mapping(pt, en) AS (VALUES {_mapping_values_sql()}),
+cat AS (SELECT p.product_id, min(coalesce(mapping.en, p.product_category_name)) AS category
+        FROM products p LEFT JOIN mapping ON p.product_category_name = mapping.pt
+        WHERE p.product_id IS NOT NULL GROUP BY p.product_id)
+SELECT cat.category, count(*) AS n_lines, avg(d.price) AS mean_price, quantile_cont(d.price, 0.5) AS median_price
+FROM d LEFT JOIN cat ON d.product_id = cat.product_id
+GROUP BY cat.category
+"""

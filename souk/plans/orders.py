@@ -366,3 +366,70 @@ def orders_without_customer_job(spark: SparkSession, root: str) -> DataFrame:
     return orders_without_customer(_purchases(spark, root), read_table(spark, root, "buyers"))
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating what the
+# order-independent queries above return; the tests compare both.
+
+_TS = "CAST({} AS TIMESTAMP)"
+
+
+def _mean_duration_sql(start: str, end: str) -> str:
+    return f"""
+SELECT count(*) AS n_pairs,
+       CAST(sum(date_diff('microsecond', {_TS.format(start)}, {_TS.format(end)})) // count(*) AS BIGINT) AS mean_us
+FROM purchases
+WHERE {start} IS NOT NULL AND {end} IS NOT NULL
+"""
+
+
+MEAN_APPROVAL_TIME_SQL = _mean_duration_sql(PURCHASE, APPROVED)
+MEAN_CARRIER_TIME_SQL = _mean_duration_sql(APPROVED, CARRIER)
+
+SHIPPED_ORDERS_SQL = "SELECT * FROM purchases WHERE order_status = 'shipped'"
+
+CANCELED_WITHOUT_APPROVAL_SQL = (
+    "SELECT * FROM purchases WHERE order_status = 'canceled' AND order_approved_at IS NULL"
+)
+
+ORDERS_WITH_OBSERVED_MILESTONES_SQL = (
+    "SELECT * FROM purchases WHERE order_approved_at IS NOT NULL AND order_delivered_carrier_date IS NOT NULL"
+)
+
+IMPUTATION_CANDIDATES_SQL = """
+SELECT order_id, 'approved' AS milestone FROM purchases
+WHERE order_status = 'delivered' AND order_approved_at IS NULL
+UNION ALL
+SELECT order_id, 'carrier' FROM purchases
+WHERE order_status = 'delivered' AND order_delivered_carrier_date IS NULL
+UNION ALL
+SELECT order_id, 'delivery' FROM purchases
+WHERE order_status = 'delivered' AND order_delivered_customer_date IS NULL
+  AND order_delivered_carrier_date IS NOT NULL
+"""
+
+MILESTONE_ORDER_VIOLATIONS_SQL = "SELECT DISTINCT order_id, pair, gap_us FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT order_id, '{name}' AS pair, "
+    f"date_diff('microsecond', {_TS.format(a)}, {_TS.format(b)}) AS gap_us FROM purchases"
+    for name, a, b in MILESTONE_PAIRS
+) + "\n) WHERE gap_us < 0"
+
+CUSTOMER_ORDERS_JOIN_SQL = """
+SELECT b.customer_id, b.customer_unique_id, b.customer_zip_code_prefix, b.customer_city, b.customer_state,
+       p.order_id, p.order_status, p.order_purchase_timestamp, p.order_approved_at,
+       p.order_delivered_carrier_date, p.order_delivered_customer_date, p.order_estimated_delivery_date
+FROM buyers b LEFT JOIN purchases p ON b.customer_id = p.customer_id
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = """
+SELECT DISTINCT customer_id FROM buyers b
+WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM purchases p WHERE p.customer_id = b.customer_id)
+"""
+
+ORDERS_WITHOUT_CUSTOMER_SQL = """
+SELECT DISTINCT order_id, customer_id FROM purchases p
+WHERE customer_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM buyers b WHERE b.customer_id = p.customer_id)
+"""

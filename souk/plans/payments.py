@@ -48,3 +48,11 @@ def payments_dropped_by_dedup_job(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_key_count_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_count(read_table(spark, root, "payments"), ["order_id"])
+
+
+# Reference SQL (DuckDB): payment rows minus distinct order ids, NULL one value.
+DUPLICATE_KEY_COUNT_SQL = """
+SELECT count(*) - count(DISTINCT order_id)
+       - CASE WHEN count(*) FILTER (WHERE order_id IS NULL) > 0 THEN 1 ELSE 0 END AS n_duplicates
+FROM payments
+"""

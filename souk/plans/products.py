@@ -46,3 +46,41 @@ def drop_incomplete_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 def untranslated_categories_job(spark: SparkSession, root: str) -> DataFrame:
     return untranslated_categories(read_table(spark, root, "products"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating what the queries
+# above return; the tests compare both.
+
+_MAPPING = "mapping(pt, en) AS (VALUES " + ", ".join(f"('{k}', '{v}')" for k, v in CATEGORY_TRANSLATION) + ")"
+
+_PRODUCT_COLUMNS = (
+    "product_id",
+    "product_category_name",
+    "product_name_length",
+    "product_description_length",
+    "product_photos_qty",
+    "product_weight_g",
+    "product_length_cm",
+    "product_height_cm",
+    "product_width_cm",
+)
+_ALL_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in _PRODUCT_COLUMNS)
+
+CLEAN_PRODUCTS_SQL = f"""
+WITH {_MAPPING},
+t AS (SELECT DISTINCT p.product_id, coalesce(mapping.en, p.product_category_name) AS product_category_name,
+             p.product_name_length, p.product_description_length, p.product_photos_qty, p.product_weight_g,
+             p.product_length_cm, p.product_height_cm, p.product_width_cm
+      FROM products p LEFT JOIN mapping ON p.product_category_name = mapping.pt)
+SELECT * FROM t WHERE {_ALL_PRESENT}
+"""
+
+DROP_INCOMPLETE_ROWS_SQL = f"SELECT * FROM products WHERE {_ALL_PRESENT}"
+
+UNTRANSLATED_CATEGORIES_SQL = f"""
+WITH {_MAPPING}
+SELECT product_category_name, count(*) AS n_rows FROM products
+WHERE product_category_name IS NOT NULL AND product_category_name NOT IN (SELECT pt FROM mapping)
+GROUP BY product_category_name
+"""

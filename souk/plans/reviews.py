@@ -98,3 +98,63 @@ def review_class_by_score_job(spark: SparkSession, root: str) -> DataFrame:
 
 def review_class_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return review_class_counts(label_reviews(_reviews(spark, root)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating what the
+# order-independent queries above return; the tests compare both.
+
+# Python's str.strip() white space, as an RE2 character class.
+_SPACE_CLASS = r"[\t\n\x0b\x0c\r \x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _label_sql(message: str) -> str:
+    from souk.functions.text import NO_COMMENT, OTHER, REVIEW_RULES
+
+    stripped = f"regexp_replace({message}, '^{_SPACE_CLASS}+|{_SPACE_CLASS}+$', '', 'g')"
+    parts = [
+        f"CASE WHEN {message} IS NULL OR {stripped} = '' OR lower({stripped}) = 'no comment' THEN '{NO_COMMENT}'"
+    ]
+    for label, words in REVIEW_RULES:
+        test = " OR ".join(f"contains(lower({message}), '{w}')" for w in words)
+        parts.append(f"WHEN {test} THEN '{label}'")
+    parts.append(f"ELSE '{OTHER}' END")
+    return "\n  ".join(parts)
+
+
+_LABELLED = f"""
+WITH labelled AS (
+  SELECT review_id, order_id, review_score, review_comment_title,
+         coalesce(review_comment_message, 'No Comment') AS review_comment_message,
+         review_creation_date, review_answer_timestamp,
+         {_label_sql("coalesce(review_comment_message, 'No Comment')")} AS review_class
+  FROM reviews)"""
+
+LOW_SCORE_COMMENTS_SQL = f"""{_LABELLED}
+SELECT review_comment_message, review_class, review_score FROM labelled
+WHERE review_score = 1 AND review_comment_message <> 'No Comment'
+"""
+
+ONE_STAR_REVIEW_TOPICS_SQL = f"""{_LABELLED}
+SELECT review_class, count(*) AS n_reviews FROM labelled
+WHERE review_score = 1 AND review_comment_message <> 'No Comment'
+GROUP BY review_class
+"""
+
+REVIEW_CLASS_COUNTS_SQL = f"""{_LABELLED}
+SELECT review_class, count(order_id) AS order_id, count(review_score) AS review_score,
+       count(review_comment_title) AS review_comment_title, count(review_comment_message) AS review_comment_message,
+       count(review_creation_date) AS review_creation_date, count(review_answer_timestamp) AS review_answer_timestamp
+FROM labelled GROUP BY review_class
+"""
+
+# Rows equal apart from review_id share score and class, so which copy is kept
+# does not change these counts.
+REVIEW_CLASS_BY_SCORE_SQL = f"""{_LABELLED},
+kept AS (SELECT DISTINCT order_id, review_score, review_comment_title, review_comment_message,
+                review_creation_date, review_answer_timestamp, review_class FROM labelled),
+c AS (SELECT review_score, review_class, count(*) AS n_reviews FROM kept GROUP BY review_score, review_class)
+SELECT review_score, review_class, n_reviews,
+       n_reviews / sum(n_reviews) OVER (PARTITION BY review_score) AS share
+FROM c
+"""

@@ -130,3 +130,109 @@ def distinct_statuses_job(spark: SparkSession, root: str) -> DataFrame:
     firsts = first_positions(purchases, "order_status", POSITION, name=POSITION)
     numbered = apply_offsets(firsts, file_offsets(purchases), "first_position")
     return numbered.select("order_status", "first_position")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating what the
+# order-independent queries above return; the tests compare both.
+
+
+def _columns(name: str) -> list[tuple[str, str]]:
+    from souk.sources.tables import MARKETPLACE_SCHEMAS
+
+    return list(MARKETPLACE_SCHEMAS[name])
+
+
+def _missing_sql(column: str, kind: str) -> str:
+    return f"({column} IS NULL OR isnan({column}))" if kind == "double" else f"{column} IS NULL"
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+CLEAN_CUSTOMERS_SQL = "SELECT DISTINCT * FROM buyers"
+CLEAN_GEOLOCATION_SQL = "SELECT DISTINCT * FROM geo_points"
+CLEAN_SELLERS_SQL = "SELECT DISTINCT * FROM merchants"
+CLEAN_CATEGORY_NAMES_SQL = "SELECT DISTINCT * FROM category_translation"
+
+POINTS_PER_ZIP_PREFIX_SQL = """
+SELECT geolocation_zip_code_prefix, count(*) AS n_rows,
+       count(DISTINCT CASE WHEN geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL
+                           THEN [geolocation_lat, geolocation_lng] END) AS n_points
+FROM geo_points GROUP BY geolocation_zip_code_prefix
+"""
+
+TABLE_SHAPE_SQL = _union(
+    [f"SELECT '{t}' AS table_name, count(*) AS n_rows, {len(_columns(t))} AS n_columns FROM {t}" for t in MARKETPLACE_TABLES]
+)
+
+NULL_COUNTS_SQL = _union(
+    [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE {_missing_sql(c, k)}) AS n_null FROM {t}"
+        for t in MARKETPLACE_TABLES
+        for c, k in _columns(t)
+    ]
+)
+
+NULL_COUNTS_BY_STATUS_SQL = _union(
+    [
+        f"SELECT order_status, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null "
+        f"FROM purchases GROUP BY order_status"
+        for c, _ in _columns("purchases")
+    ]
+)
+
+ROW_COUNTS_BY_STATUS_SQL = "SELECT order_status, count(*) AS n_rows FROM purchases GROUP BY order_status"
+
+
+def _distinct_on(t: str) -> str:
+    return ", ".join(c for c, _ in _columns(t) if c not in ROW_LABELS.get(t, ()))
+
+
+DUPLICATE_ROW_COUNT_SQL = _union(
+    [
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) - "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {_distinct_on(t)} FROM {t})) AS n_duplicates"
+        for t in MARKETPLACE_TABLES
+    ]
+)
+
+TABLE_QUALITY_SUMMARY_SQL = _union(
+    [
+        f"SELECT '{t}' AS table_name, count(*) AS n_rows, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {_distinct_on(t)} FROM {t})) AS n_distinct_rows, "
+        + "CAST(" + " + ".join(f"count(*) FILTER (WHERE {_missing_sql(c, k)})" for c, k in _columns(t)) + " AS BIGINT) AS n_null_cells, "
+        + "count(*) FILTER (WHERE " + " OR ".join(_missing_sql(c, k) for c, k in _columns(t)) + ") AS n_rows_with_null "
+        + f"FROM {t}"
+        for t in MARKETPLACE_TABLES
+    ]
+)
+
+
+def _type_sql(t: str, position: int, c: str, kind: str) -> str:
+    if kind != "string":
+        value_type = f"'{kind}'"
+    else:
+        nonnull = f"{c} IS NOT NULL"
+        value_type = (
+            f"CASE WHEN count({c}) = 0 THEN 'string' "
+            f"WHEN count(*) FILTER (WHERE {nonnull} AND NOT regexp_full_match({c}, '[+-]?[0-9]+')) = 0 THEN 'bigint' "
+            f"WHEN count(*) FILTER (WHERE {nonnull} AND NOT regexp_full_match({c}, "
+            f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')) = 0 THEN 'double' "
+            f"WHEN count(*) FILTER (WHERE {nonnull} AND (NOT regexp_full_match({c}, "
+            f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"OR try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NULL)) = 0 THEN 'timestamp' "
+            f"ELSE 'string' END"
+        )
+    source = f" FROM {t}" if kind == "string" else ""
+    return (
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({position} AS BIGINT) AS position, "
+        f"{value_type} AS value_type{source}"
+    )
+
+
+COLUMN_TYPES_SQL = _union(
+    [_type_sql(t, i, c, k) for t in MARKETPLACE_TABLES for i, (c, k) in enumerate(_columns(t))]
+)
