@@ -11,13 +11,17 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.sources.position import POSITION, position_order
+from souk.sources.position import POSITION, ROW_LABEL, position_order
 
 
 def data_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
-    """Columns of ``df`` minus ``exclude`` and the input position."""
+    """Columns of ``df`` minus ``exclude``, the input position and row labels.
+
+    A row label is a column whose metadata carries ``row_label`` (see
+    ``read_csv(label_first=True)``).
+    """
     skip = set(exclude) | {POSITION}
-    return [c for c in df.columns if c not in skip]
+    return [f.name for f in df.schema.fields if f.name not in skip and not f.metadata.get(ROW_LABEL)]
 
 
 def _quoted(names: Iterable[str]) -> list[Column]:

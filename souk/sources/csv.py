@@ -2,9 +2,11 @@
 
 Reading: a header line, fields quoted with ``"`` and inner quotes doubled, a
 fixed number of fields per record (a short or long record fails the read).
-Every field is read as text first; the usual missing-value tokens become NULL
-and only then are the declared types applied, so ``01037`` stays text unless a
-number is asked for.  ``multiline=True`` keeps newlines inside quoted fields;
+Every field is read as text first; an empty field and the usual missing-value
+tokens become NULL and only then are the declared types applied, so ``01037``
+stays text unless a number is asked for.  A quoted empty field (``""``) holds
+the empty string and stays one, so that tables with empty strings survive a
+round trip through CSV.  ``multiline=True`` keeps newlines inside quoted fields;
 it makes each file a single split, so use it only for free-text tables.
 
 Writing: a directory of part files with one header each, the same quoting,
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souk.sources.position import POSITION
+from souk.sources.position import POSITION, ROW_LABEL
 
 # Text that spreadsheet tools and pandas read as a missing value: the empty
 # field and these tokens, compared exactly.
@@ -87,16 +89,18 @@ def read_csv(
     multiline: bool = False,
     missing: Iterable[str] = MISSING_TOKENS,
     position: bool = False,
+    label_first: bool = False,
 ) -> DataFrame:
     """Read headed CSV into typed columns.
 
     ``types`` names the type of some columns (a StructType or ``{name: type}``);
-    other columns stay text and pass through.  Values in ``missing`` become NULL
-    before casting; pass ``missing=()`` to turn only unquoted empty fields into
-    NULL and keep every other value, the quoted empty string included.  A value
-    that does not fit its declared type fails the read.  With ``position`` the
-    result has a ``_position`` column ``(file, row)``: the file and the 0-based
-    record index in it.
+    other columns stay text and pass through.  An unquoted empty field is NULL;
+    other values found in ``missing`` become NULL before casting (pass
+    ``missing=()`` to keep all text).  A value that does not fit its declared
+    type fails the read.  With ``position`` the result has a ``_position``
+    column ``(file, row)``: the file and the 0-based record index in it.
+    With ``label_first`` the first column is marked as the row label, which
+    profiles and duplicate tests leave out.
     """
     names = _header(spark, path, multiline)
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
@@ -116,7 +120,7 @@ def read_csv(
             "_block", F.col("_metadata.file_block_start")
         ).withColumn("_id", F.monotonically_increasing_id())
     declared = _to_struct(types)
-    missing = list(missing)
+    missing = [t for t in missing if t != ""]
     cols = []
     for n in names:
         c = F.col(f"`{n}`")
@@ -125,6 +129,8 @@ def read_csv(
         if n in declared and declared[n] != T.StringType():
             c = c.cast(declared[n])
         cols.append(c.alias(n))
+    if label_first:
+        cols[0] = cols[0].alias(names[0], metadata={ROW_LABEL: True})
     if not position:
         return raw.select(*cols)
     return _with_csv_position(raw.select(*cols, "_file", "_block", "_id"))

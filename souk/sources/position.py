@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 POSITION = "_position"
 
+# Column metadata key marking a column that labels rows rather than holds data.
+ROW_LABEL = "row_label"
+
 # One row per input file is broadcast to turn per-file indices into a global
 # ordinal; beyond this many files the offsets are joined with a shuffle.
 MAX_BROADCAST_FILES = 200_000
