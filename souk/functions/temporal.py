@@ -21,18 +21,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(col: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
-    """Parse text into a zone-less timestamp; NULL stays NULL, bad text fails."""
+def parse_timestamp(col: Column | str, fmt: str | None = None) -> Column:
+    """Parse text into a zone-less timestamp; NULL stays NULL, bad text fails.
+
+    Without ``fmt`` the text is cast, which reads ISO forms such as
+    ``yyyy-MM-dd HH:mm:ss`` with Spark's own parser (several times faster than
+    a pattern).  With ``fmt`` the text must match that pattern.  Either way a
+    non-NULL value that does not parse raises an error, whatever the session's
+    ANSI setting.
+    """
     c = _col(col)
-    parsed = F.to_timestamp_ntz(c, F.lit(fmt))
-    return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
-        F.coalesce(
-            parsed,
-            F.raise_error(F.concat(F.lit("timestamp does not parse: "), c)).cast(
-                "timestamp_ntz"
-            ),
-        )
-    )
+    parsed = c.try_cast("timestamp_ntz") if fmt is None else F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+    failure = F.raise_error(F.concat(F.lit("timestamp does not parse: "), c)).cast("timestamp_ntz")
+    return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(F.coalesce(parsed, failure))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

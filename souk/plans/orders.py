@@ -108,28 +108,21 @@ def mean_duration(orders: DataFrame, start: str, end: str) -> DataFrame:
 def repair_approval_and_carrier(orders: DataFrame) -> DataFrame:
     """Fill approval, then carrier hand-over, of delivered orders from global means.
 
-    Adds ``approved_imputed`` and ``carrier_imputed``: the stored value was NULL
-    and the repaired one is not.
+    Both means come from one scalar subquery (one scan of the orders).  Adds
+    ``approved_imputed`` and ``carrier_imputed``: the stored value was NULL and
+    the repaired one is not.
     """
-    means = milestone_means(orders).select(F.struct("approval_mean_us", "carrier_mean_us")).scalar()
-    out = orders.withColumn("approved_imputed", _is_delivered() & F.col(APPROVED).isNull())
-    out = out.withColumn(
-        APPROVED,
-        F.when(F.col("approved_imputed"), shift_micros(PURCHASE, means.getField("approval_mean_us"))).otherwise(
-            F.col(APPROVED)
-        ),
-    )
-    out = out.withColumn("carrier_imputed", _is_delivered() & F.col(CARRIER).isNull())
-    out = out.withColumn(
-        CARRIER,
-        F.when(F.col("carrier_imputed"), shift_micros(APPROVED, means.getField("carrier_mean_us"))).otherwise(
-            F.col(CARRIER)
-        ),
-    )
-    return out.withColumns(
+    means = milestone_means(orders).select(F.array("approval_mean_us", "carrier_mean_us")).scalar()
+    approved_fill = _is_delivered() & F.col(APPROVED).isNull()
+    approved = F.when(approved_fill, shift_micros(PURCHASE, means[0])).otherwise(F.col(APPROVED))
+    carrier_fill = _is_delivered() & F.col(CARRIER).isNull()
+    carrier = F.when(carrier_fill, shift_micros(approved, means[1])).otherwise(F.col(CARRIER))
+    return orders.withColumns(
         {
-            "approved_imputed": F.col("approved_imputed") & F.col(APPROVED).isNotNull(),
-            "carrier_imputed": F.col("carrier_imputed") & F.col(CARRIER).isNotNull(),
+            APPROVED: approved,
+            CARRIER: carrier,
+            "approved_imputed": approved_fill & approved.isNotNull(),
+            "carrier_imputed": carrier_fill & carrier.isNotNull(),
         }
     )
 
@@ -178,14 +171,9 @@ def repaired_orders(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     with_city = orders.join(buyer_cities(buyers), "customer_id", "left")
     means = city_transit_means(with_city).select("customer_city", "mean_transit_us")
     out = with_city.join(means, "customer_city", "left")
-    out = out.withColumn(
-        "delivery_imputed", _is_delivered() & F.col(DELIVERED).isNull() & F.col(CARRIER).isNotNull()
-    )
-    out = out.withColumn(
-        DELIVERED,
-        F.when(F.col("delivery_imputed"), shift_micros(CARRIER, "mean_transit_us")).otherwise(F.col(DELIVERED)),
-    )
-    return out.withColumn("delivery_imputed", F.col("delivery_imputed") & F.col(DELIVERED).isNotNull())
+    delivery_fill = _is_delivered() & F.col(DELIVERED).isNull() & F.col(CARRIER).isNotNull()
+    delivered = F.when(delivery_fill, shift_micros(CARRIER, "mean_transit_us")).otherwise(F.col(DELIVERED))
+    return out.withColumns({DELIVERED: delivered, "delivery_imputed": delivery_fill & delivered.isNotNull()})
 
 
 def clean_orders(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
