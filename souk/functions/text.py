@@ -151,6 +151,17 @@ def strip_space(col: Column | str) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
+# Accented lower-case letters of Portuguese and their plain letters, pairwise.
+ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüç"
+PLAIN = "aaaaaeeeeiiiiooooouuuuc"
+
+
+def fold_name(col: Column | str) -> Column:
+    """Compare-form of a place name: stripped, lower-cased, accents removed."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.translate(F.lower(strip_space(c)), ACCENTED, PLAIN)
+
+
 def is_blank_comment(col: Column | str, placeholder: str = NO_COMMENT) -> Column:
     """True for NULL, blank text, or the placeholder in any case once stripped."""
     c = F.col(col) if isinstance(col, str) else col
