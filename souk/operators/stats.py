@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from souk.session import shared_dir
+
 # Relative rank error of the approximate quantiles: 1 / accuracy.
 DEFAULT_ACCURACY = 10_000
 
@@ -100,17 +102,40 @@ def inside_fences(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     return df.filter((c >= lower) & (c <= upper))
 
 
-def with_group_aggregate(df: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
+# A per-key table joined onto every row is broadcast when it holds at most this
+# many rows (about 100 bytes each for a text key and two numbers).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_per_key(
+    df: DataFrame, per_key: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Left-join ``per_key`` (one row per key) onto every row of ``df``.
+
+    ``per_key`` is computed once and stored in the shared folder
+    (``checkpoint``), then its row count is checked.  Up to ``max_rows`` rows it
+    is broadcast, so ``df`` is not shuffled at all and a key holding a third of
+    the rows costs no more than any other.  Beyond that it is a shuffle join, in
+    which adaptive execution splits the partitions of hot keys.
+    """
+    shared_dir(df.sparkSession)
+    stored = per_key.checkpoint(eager=True)
+    side = F.broadcast(stored) if stored.count() <= max_rows else stored
+    return df.join(side, list(keys), "left")
+
+
+def with_group_aggregate(
+    df: DataFrame, keys: Sequence[str], aggregates: dict[str, Column], max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Attach per-group aggregates to every row, NULL keys getting NULL.
 
     The aggregate runs as a grouped aggregate with a map-side combine and is
-    joined back on the keys, rather than a window partitioned by the keys: a
-    window would send every row of a hot key to one task, while here the hot key
-    is one row of a small table.  Adaptive execution broadcasts that table when
-    its measured size allows and otherwise splits skewed join partitions.
+    joined back on the keys (``join_per_key``), rather than a window partitioned
+    by the keys: a window would send every row of a hot key to one task, while
+    here the hot key is one row of a small table.
     """
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
     grouped = df.filter(present).groupBy(*keys).agg(*[agg.alias(name) for name, agg in aggregates.items()])
-    return df.join(grouped, list(keys), "left")
+    return join_per_key(df, grouped, keys, max_rows)

@@ -145,11 +145,15 @@ def category_price_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.min("category").alias("category"))
     )
-    with_category = distinct_lines(lines).join(categories, "product_id", "left")
+    # Lines are first reduced to one row per (product, price) with its count,
+    # so the join on product_id never meets a hot product's lines one by one.
+    per_price = distinct_lines(lines).groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("_n"))
+    with_category = per_price.join(categories, "product_id", "left")
+    priced = F.col("price").isNotNull()
     return with_category.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.avg("price").alias("mean_price"),
-        F.percentile("price", 0.5).alias("median_price"),
+        F.sum("_n").cast("bigint").alias("n_lines"),
+        (F.sum(F.when(priced, F.col("price") * F.col("_n"))) / F.sum(F.when(priced, F.col("_n")))).alias("mean_price"),
+        F.percentile("price", F.lit(0.5), F.col("_n")).alias("median_price"),
     )
 
 

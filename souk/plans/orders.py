@@ -16,9 +16,9 @@ stored delivery.  Means are exact sums of microseconds truncated toward zero.
 The buyer's city comes from the first buyers row of the order's customer_id.
 
 Plan shape: one scalar subquery computes both global means in a single scan;
-the city is joined on customer_id; the per-city means are a grouped aggregate
-joined back on the city (adaptive execution broadcasts that small table or
-splits the partition of a city that holds many orders).
+the city is joined on customer_id; the per-city means are a grouped aggregate,
+stored once and broadcast back onto the orders after a check of its row count,
+so the orders are never shuffled by city (one city holds a sixth of them).
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from souk.functions.temporal import (
     shift_micros,
 )
 from souk.operators.rows import first_per_key
+from souk.operators.stats import join_per_key
 from souk.sources.tables import read_table
 
 PURCHASE = "order_purchase_timestamp"
@@ -170,7 +171,7 @@ def repaired_orders(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     orders = with_transit(repair_approval_and_carrier(orders))
     with_city = orders.join(buyer_cities(buyers), "customer_id", "left")
     means = city_transit_means(with_city).select("customer_city", "mean_transit_us")
-    out = with_city.join(means, "customer_city", "left")
+    out = join_per_key(with_city, means, ["customer_city"])
     delivery_fill = _is_delivered() & F.col(DELIVERED).isNull() & F.col(CARRIER).isNotNull()
     delivered = F.when(delivery_fill, shift_micros(CARRIER, "mean_transit_us")).otherwise(F.col(DELIVERED))
     return out.withColumns({DELIVERED: delivered, "delivery_imputed": delivery_fill & delivered.isNotNull()})
