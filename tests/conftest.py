@@ -10,16 +10,12 @@ import datetime as dt
 import decimal
 import math
 import os
-import sys
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from pyspark.sql import SparkSession  # noqa: E402
-
-from souk.sources.tables import MARKETPLACE_TABLES, table_path  # noqa: E402
+from souk.sources.tables import MARKETPLACE_TABLES, table_path
 
 
 def data_dir() -> Path:
