@@ -26,7 +26,8 @@ def cents_mean_rounded(sum_cents: Column | str, n: Column | str) -> Column:
     """
     s = F.col(sum_cents) if isinstance(sum_cents, str) else sum_cents
     k = F.col(n) if isinstance(n, str) else n
-    q = F.floor(s.cast("decimal(38,0)") / k.cast("decimal(38,0)")).cast("bigint")
+    truncated = F.call_function("div", s, k)
+    q = F.when(s - truncated * k < 0, truncated - F.lit(1)).otherwise(truncated)
     r = s - q * k
     twice = r * F.lit(2)
     up = (twice > k) | ((twice == k) & (F.pmod(q, F.lit(2)) == 1))

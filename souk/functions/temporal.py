@@ -68,4 +68,6 @@ def mean_micros(micros: Column | str) -> Column:
     u = _col(micros)
     total = F.sum(u.cast("decimal(38,0)"))
     n = F.count(u)
-    return F.when(n > 0, (total / n.cast("decimal(38,0)")).cast("bigint"))
+    # Integral division is exact; a decimal quotient is rounded to six places
+    # first, which lifts e.g. 2.9999999 to 3 once a group holds 10^7 values.
+    return F.when(n > 0, F.call_function("div", total, n.cast("decimal(38,0)")))

@@ -128,6 +128,41 @@ def product_outlier_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def seller_price_outliers(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller: distinct lines, price outliers under the global fences and their share.
+
+    Fences are those of all distinct lines, so a seller is judged against the
+    whole market.  Lines are counted per seller in one grouped aggregate (a
+    seller holding a third of the lines is pre-summed in every task); only the
+    per-seller result meets the sellers table, for the seller's state (the
+    smallest one when a seller's rows disagree).  Sellers missing from the
+    sellers table keep a NULL state.
+    """
+    distinct = distinct_lines(lines)
+    lower, upper = fence_bounds(distinct, "price")
+    price = F.col("price")
+    per_seller = distinct.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(price < lower).alias("n_below"),
+        F.count_if(price > upper).alias("n_above"),
+    )
+    states = (
+        sellers.filter(F.col("seller_id").isNotNull())
+        .groupBy("seller_id")
+        .agg(F.min("seller_state").alias("seller_state"))
+    )
+    n_outliers = F.col("n_below") + F.col("n_above")
+    return per_seller.join(states, "seller_id", "left").select(
+        "seller_id",
+        "seller_state",
+        "n_lines",
+        n_outliers.alias("n_outliers"),
+        "n_above",
+        "n_below",
+        (n_outliers / F.col("n_lines")).alias("outlier_share"),
+    )
+
+
 def describe_lines(lines: DataFrame) -> DataFrame:
     """Count, mean, deviation, min, quartiles and max of the numeric line columns."""
     return describe_numeric(distinct_lines(lines), NUMERIC_LINE_COLUMNS)
@@ -202,6 +237,10 @@ def product_outlier_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return product_outlier_counts(_lines(spark, root))
 
 
+def seller_price_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    return seller_price_outliers(_lines(spark, root), read_table(spark, root, "merchants"))
+
+
 def describe_numeric_job(spark: SparkSession, root: str) -> DataFrame:
     return describe_lines(_lines(spark, root))
 
@@ -290,6 +329,19 @@ SELECT product_id, count(*) AS n_rows,
 FROM d, f GROUP BY product_id
 """
 
+SELLER_PRICE_OUTLIERS_SQL = f"""
+{_DISTINCT_LINES},{_FENCES},
+s AS (SELECT seller_id, min(seller_state) AS seller_state FROM merchants
+      WHERE seller_id IS NOT NULL GROUP BY seller_id),
+c AS (SELECT seller_id, count(*) AS n_lines,
+             count(*) FILTER (WHERE d.price < f.lo) AS n_below,
+             count(*) FILTER (WHERE d.price > f.hi) AS n_above
+      FROM d, f GROUP BY seller_id)
+SELECT c.seller_id, s.seller_state, c.n_lines, c.n_below + c.n_above AS n_outliers, c.n_above, c.n_below,
+       (c.n_below + c.n_above) / c.n_lines AS outlier_share
+FROM c LEFT JOIN s ON c.seller_id = s.seller_id
+"""
+
 DESCRIBE_NUMERIC_SQL = f"{_DISTINCT_LINES}\n" + "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean,
        CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS stddev, CAST(min({c}) AS DOUBLE) AS min,

@@ -129,12 +129,13 @@ def repair_approval_and_carrier(orders: DataFrame) -> DataFrame:
 
 
 def buyer_cities(buyers: DataFrame) -> DataFrame:
-    """``(customer_id, customer_city)`` from the first buyers row of each id.
+    """``(customer_id, customer_city[, customer_state])`` from the first buyers row of each id.
 
-    ``buyers`` must carry its input position.
+    The state comes along when ``buyers`` has it.  ``buyers`` must carry its
+    input position.
     """
     first = first_per_key(buyers.filter(F.col("customer_id").isNotNull()), ["customer_id"])
-    return first.select("customer_id", "customer_city")
+    return first.select("customer_id", "customer_city", *[c for c in ("customer_state",) if c in buyers.columns])
 
 
 def with_transit(orders: DataFrame) -> DataFrame:
@@ -163,7 +164,7 @@ def city_transit_means(orders_with_city: DataFrame) -> DataFrame:
 def repaired_orders(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     """Every purchases row with its repaired timeline, before duplicate removal.
 
-    Keeps the helper columns ``customer_city``, ``transit_us``,
+    Keeps the helper columns ``customer_city``, ``customer_state``, ``transit_us``,
     ``mean_transit_us`` and the ``*_imputed`` flags for the reports.
     ``buyers`` must carry its input position.
     """
@@ -251,6 +252,42 @@ def imputed_milestones(repaired: DataFrame) -> DataFrame:
     )
 
 
+US_PER_DAY = 86_400_000_000
+
+
+def _days(micros: F.Column) -> F.Column:
+    return micros.cast("double") / F.lit(float(US_PER_DAY))
+
+
+def delivery_delays(repaired: DataFrame) -> DataFrame:
+    """Per buyer state: how late delivered orders arrived against their estimate.
+
+    Over the distinct delivered orders of the repaired table that have both a
+    delivery date (stored or imputed) and an estimate.  The delay is delivery
+    minus estimate; late orders (delay > 0) and the rest (on time or early) are
+    counted and averaged apart.  Means are exact microsecond means truncated
+    toward zero, shown in days.  Orders whose buyer is unknown form the NULL
+    state.  One grouped aggregate with a map-side combine, so a state holding a
+    third of the orders is summed in every task before the shuffle.
+    """
+    delay = micros_between(ESTIMATED, DELIVERED)
+    orders = (
+        repaired.filter(_is_delivered() & F.col(DELIVERED).isNotNull() & F.col(ESTIMATED).isNotNull())
+        .select("order_id", "customer_state", delay.alias("delay_us"), "delivery_imputed")
+        .dropDuplicates()
+    )
+    late = F.col("delay_us") > 0
+    return orders.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count_if(late).alias("n_late"),
+        F.count_if(~late).alias("n_on_time_or_early"),
+        _days(mean_micros("delay_us")).alias("mean_delay_days"),
+        _days(mean_micros(F.when(late, F.col("delay_us")))).alias("mean_days_late"),
+        _days(mean_micros(F.when(~late, -F.col("delay_us")))).alias("mean_days_early"),
+        F.count_if(F.col("delivery_imputed")).alias("n_imputed_delivery"),
+    )
+
+
 def customer_orders(buyers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Left join of buyers to their orders; buyers without orders keep one row."""
     orders = purchases.select(*ORDER_COLUMNS)
@@ -343,6 +380,10 @@ def city_delivery_means_job(spark: SparkSession, root: str) -> DataFrame:
     return city_transit_means(with_city)
 
 
+def delivery_delay_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_delays(repaired_orders(_purchases(spark, root), _buyers(spark, root)))
+
+
 def customer_orders_join_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_orders(read_table(spark, root, "buyers"), _purchases(spark, root))
 

@@ -57,6 +57,25 @@ def points_per_zip_prefix(points: DataFrame) -> DataFrame:
     )
 
 
+def zip_prefix_centroids(points: DataFrame) -> DataFrame:
+    """Mean latitude and longitude of the distinct points of each zip prefix.
+
+    A point is a complete, non-NaN (lat, lng) pair; repeats of a point count
+    once, so a location logged many times does not pull the centroid.  The
+    distinct step shuffles on prefix and both coordinates, which spreads a
+    prefix holding a third of all rows over many tasks; the mean is then a
+    grouped aggregate with a map-side combine.
+    """
+    zip_prefix, lat, lng = "geolocation_zip_code_prefix", F.col("geolocation_lat"), F.col("geolocation_lng")
+    complete = lat.isNotNull() & lng.isNotNull() & ~F.isnan(lat) & ~F.isnan(lng)
+    distinct = points.select(zip_prefix, lat, lng).filter(complete).distinct()
+    return distinct.groupBy(zip_prefix).agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.avg(lat).alias("centroid_lat"),
+        F.avg(lng).alias("centroid_lng"),
+    )
+
+
 def _per_table(
     spark: SparkSession,
     root: str,
@@ -112,6 +131,10 @@ def points_per_zip_prefix_job(spark: SparkSession, root: str) -> DataFrame:
     return points_per_zip_prefix(read_table(spark, root, "geo_points"))
 
 
+def zip_prefix_centroids_job(spark: SparkSession, root: str) -> DataFrame:
+    return zip_prefix_centroids(read_table(spark, root, "geo_points"))
+
+
 def null_counts_by_status_job(spark: SparkSession, root: str) -> DataFrame:
     return null_counts(read_table(spark, root, "purchases"), by=["order_status"])
 
@@ -163,6 +186,15 @@ SELECT geolocation_zip_code_prefix, count(*) AS n_rows,
 FROM geo_points GROUP BY geolocation_zip_code_prefix
 """
 
+ZIP_PREFIX_CENTROIDS_SQL = """
+SELECT geolocation_zip_code_prefix, count(*) AS n_points,
+       avg(geolocation_lat) AS centroid_lat, avg(geolocation_lng) AS centroid_lng
+FROM (SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng FROM geo_points
+      WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL
+        AND NOT isnan(geolocation_lat) AND NOT isnan(geolocation_lng))
+GROUP BY geolocation_zip_code_prefix
+"""
+
 TABLE_SHAPE_SQL = _union(
     [f"SELECT '{t}' AS table_name, count(*) AS n_rows, {len(_columns(t))} AS n_columns FROM {t}" for t in MARKETPLACE_TABLES]
 )

@@ -55,10 +55,11 @@ def repaired(root: str) -> list[dict]:
         [us(o["order_approved_at"], o["order_delivered_carrier_date"]) for o in orders
          if o["order_approved_at"] and o["order_delivered_carrier_date"]]
     )
-    city = {}
+    city, state = {}, {}
     for b in rows(root, "buyers"):
         if b["customer_id"] is not None and b["customer_id"] not in city:
             city[b["customer_id"]] = b["customer_city"]
+            state[b["customer_id"]] = b["customer_state"]
     for o in orders:
         d = o["order_approved_at"]
         o["diff"] = None if d is None else us(o["order_purchase_timestamp"], d)
@@ -74,6 +75,7 @@ def repaired(root: str) -> list[dict]:
         if delivered and o["order_delivered_customer_date"] and o["order_delivered_carrier_date"]:
             o["transit"] = us(o["order_delivered_carrier_date"], o["order_delivered_customer_date"])
         o["city"] = city.get(o["customer_id"])
+        o["state"] = state.get(o["customer_id"])
     by_city: dict[str, list[int]] = {}
     for o in orders:
         if o["city"] is not None:
@@ -118,6 +120,33 @@ def city_delivery_means(root: str) -> list[tuple]:
     return [(c, len(v), city_mean[c]) for c, v in by_city.items()]
 
 
+def delivery_delay_by_state(root: str) -> list[tuple]:
+    orders, _, _ = repaired(root)
+    seen, per_state = set(), {}
+    for o in orders:
+        delivered, estimated = o["order_delivered_customer_date"], o["order_estimated_delivery_date"]
+        if o["order_status"] != "delivered" or delivered is None or estimated is None:
+            continue
+        key = (o["order_id"], o["state"], us(estimated, delivered), o["delivery_imputed"])
+        if key not in seen:
+            seen.add(key)
+            per_state.setdefault(o["state"], []).append(key)
+    out = []
+    for st, keys in per_state.items():
+        delays = [k[2] for k in keys]
+        late = [d for d in delays if d > 0]
+        early = [-d for d in delays if d <= 0]
+
+        def days(values):
+            m = mean_us(values)
+            return None if m is None else m / 86_400_000_000
+
+        out.append(
+            (st, len(keys), len(late), len(early), days(delays), days(late), days(early), sum(1 for k in keys if k[3]))
+        )
+    return out
+
+
 def delivered_orders_left_undated(root: str) -> list[tuple]:
     orders, _, _ = repaired(root)
     out = set()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souk.functions.numeric import cents_mean_rounded, round_half_even
-from souk.functions.temporal import duration_parts
+from souk.functions.temporal import duration_parts, mean_micros
 from souk.functions.text import classify, translate
 from souk.operators.profile import duplicate_count, null_counts, value_types
 from souk.operators.rows import dedup_ignoring, dedup_rows, first_per_key
@@ -68,6 +68,21 @@ def test_cents_mean_rounds_ties_to_even(spark):
     assert got == [0.0, 0.02, 0.02, 0.03, None]
 
 
+def test_cents_mean_exact_for_negative_and_large_counts(spark):
+    rows = [(-1, 2), (-3, 2), (2 * 10**12 - 1, 10**12), (29_999_999, 10_000_000), (-29_999_999, 10_000_000)]
+    df = spark.createDataFrame(rows, "s long, n long")
+    got = [r[0] for r in df.select(cents_mean_rounded("s", "n")).collect()]
+    assert got == [0.0, -0.02, 0.02, 0.03, -0.03]
+
+
+def test_mean_micros_truncates_exactly_over_many_values(spark):
+    # Ten million values whose mean is 2.9999999: a six-place decimal quotient
+    # would round it up to 3 before truncation.
+    values = spark.range(10_000_000).select(F.when(F.col("id") == 0, 2).otherwise(3).cast("bigint").alias("u"))
+    got = values.agg(mean_micros("u"), mean_micros(-F.col("u"))).first()
+    assert tuple(got) == (2, -2)
+
+
 def test_duration_parts_floor_negative(spark):
     df = spark.createDataFrame([(95_415_000_000,), (-5_415_000_000,), (None,)], "u long")
     got = [tuple(r) for r in df.select(*duration_parts("u")).collect()]

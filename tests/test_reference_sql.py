@@ -26,6 +26,7 @@ CASES = [
     (items.freight_inliers_job, items.FREIGHT_INLIERS_SQL),
     (items.product_outliers_job, items.PRODUCT_OUTLIERS_SQL),
     (items.product_outlier_counts_job, items.PRODUCT_OUTLIER_COUNTS_SQL),
+    (items.seller_price_outliers_job, items.SELLER_PRICE_OUTLIERS_SQL),
     (items.describe_numeric_job, items.DESCRIBE_NUMERIC_SQL),
     (items.category_price_summary_job, items.CATEGORY_PRICE_SUMMARY_SQL),
     (reviews.low_score_comments_job, reviews.LOW_SCORE_COMMENTS_SQL),
@@ -36,11 +37,13 @@ CASES = [
     (products.drop_incomplete_rows_job, products.DROP_INCOMPLETE_ROWS_SQL),
     (products.untranslated_categories_job, products.UNTRANSLATED_CATEGORIES_SQL),
     (payments.duplicate_key_count_job, payments.DUPLICATE_KEY_COUNT_SQL),
+    (payments.payment_totals_per_order_job, payments.PAYMENT_TOTALS_PER_ORDER_SQL),
     (tables.clean_customers_job, tables.CLEAN_CUSTOMERS_SQL),
     (tables.clean_geolocation_job, tables.CLEAN_GEOLOCATION_SQL),
     (tables.clean_sellers_job, tables.CLEAN_SELLERS_SQL),
     (tables.clean_category_names_job, tables.CLEAN_CATEGORY_NAMES_SQL),
     (tables.points_per_zip_prefix_job, tables.POINTS_PER_ZIP_PREFIX_SQL),
+    (tables.zip_prefix_centroids_job, tables.ZIP_PREFIX_CENTROIDS_SQL),
     (tables.table_shape_job, tables.TABLE_SHAPE_SQL),
     (tables.null_counts_job, tables.NULL_COUNTS_SQL),
     (tables.column_types_job, tables.COLUMN_TYPES_SQL),
