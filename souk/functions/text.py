@@ -182,14 +182,21 @@ def classify(
     rules: Sequence[tuple[str, Sequence[str]]] = REVIEW_RULES,
     blank_label: str = NO_COMMENT,
     default_label: str = OTHER,
+    lowered: Column | str | None = None,
 ) -> Column:
     """Label text by ordered keyword rules; the first matching rule wins.
 
     Blank text gets ``blank_label``; keywords are matched against the
     lower-cased text; text that matches no rule gets ``default_label``.
+    ``lowered`` may name a column already holding ``lower(col)``: a CASE shares
+    only what every branch evaluates, so without it the lower-casing can run
+    once per keyword test.
     """
     c = F.col(col) if isinstance(col, str) else col
-    lowered = F.lower(c)
+    if lowered is None:
+        lowered = F.lower(c)
+    elif isinstance(lowered, str):
+        lowered = F.col(lowered)
     out = F.when(is_blank_comment(c, blank_label), F.lit(blank_label))
     for label, words in rules:
         out = out.when(contains_any(lowered, words), F.lit(label))

@@ -31,7 +31,9 @@ ROW_LABEL = "review_id"
 def label_reviews(reviews: DataFrame) -> DataFrame:
     """Fill NULL messages with the placeholder and add ``review_class``."""
     filled = reviews.withColumn(MESSAGE, F.coalesce(F.col(MESSAGE), F.lit(NO_COMMENT)))
-    return filled.withColumn("review_class", classify(MESSAGE))
+    # The lower-cased text is projected once and shared by all keyword tests.
+    lowered = filled.withColumn("_lowered", F.lower(MESSAGE))
+    return lowered.withColumn("review_class", classify(MESSAGE, lowered="_lowered")).drop("_lowered")
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
