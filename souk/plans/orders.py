@@ -33,6 +33,7 @@ from souk.functions.temporal import (
     parse_timestamp,
     shift_micros,
 )
+from souk.operators.impute import fill_from_anchor
 from souk.operators.rows import first_per_key
 from souk.operators.stats import join_per_key
 from souk.sources.tables import read_table
@@ -173,9 +174,9 @@ def repaired_orders(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     with_city = orders.join(buyer_cities(buyers), "customer_id", "left")
     means = city_transit_means(with_city).select("customer_city", "mean_transit_us")
     out = join_per_key(with_city, means, ["customer_city"])
-    delivery_fill = _is_delivered() & F.col(DELIVERED).isNull() & F.col(CARRIER).isNotNull()
-    delivered = F.when(delivery_fill, shift_micros(CARRIER, "mean_transit_us")).otherwise(F.col(DELIVERED))
-    return out.withColumns({DELIVERED: delivered, "delivery_imputed": delivery_fill & delivered.isNotNull()})
+    filled = shift_micros(CARRIER, "mean_transit_us")
+    out = out.withColumn("delivery_imputed", _is_delivered() & F.col(DELIVERED).isNull() & filled.isNotNull())
+    return fill_from_anchor(out, DELIVERED, _is_delivered(), filled)
 
 
 def clean_orders(purchases: DataFrame, buyers: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.functions.text import NO_COMMENT, classify
+from souk.operators.impute import fill_missing
 from souk.operators.rows import dedup_ignoring
 from souk.sources.position import POSITION
 from souk.sources.tables import read_table
@@ -30,7 +31,7 @@ ROW_LABEL = "review_id"
 
 def label_reviews(reviews: DataFrame) -> DataFrame:
     """Fill NULL messages with the placeholder and add ``review_class``."""
-    filled = reviews.withColumn(MESSAGE, F.coalesce(F.col(MESSAGE), F.lit(NO_COMMENT)))
+    filled = fill_missing(reviews, {MESSAGE: NO_COMMENT})
     # The lower-cased text is projected once and shared by all keyword tests.
     lowered = filled.withColumn("_lowered", F.lower(MESSAGE))
     return lowered.withColumn("review_class", classify(MESSAGE, lowered="_lowered")).drop("_lowered")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from souk.functions.numeric import cents_mean_rounded, round_half_even
 from souk.functions.temporal import duration_parts, mean_micros
 from souk.functions.text import classify, translate
+from souk.operators.impute import fill_from_anchor, fill_missing
 from souk.operators.profile import duplicate_count, null_counts, value_types
 from souk.operators.rows import dedup_ignoring, dedup_rows, first_per_key
 from souk.operators.stats import inside_fences, outside_fences, quantile_values, tukey_fences
@@ -195,3 +196,26 @@ def test_timestamp_that_does_not_parse_fails(spark):
     buyers = with_position(spark, [("c1", "A")], "customer_id string, customer_city string")
     with pytest.raises(Exception):
         O.clean_orders(purchases, buyers).collect()
+
+
+def test_fill_missing_keeps_values_and_casts_the_fill(spark):
+    df = spark.createDataFrame(
+        [("a", None, None), (None, dt.datetime(2020, 1, 2, 3, 4, 5), 7)], "t string, ts timestamp_ntz, n bigint"
+    )
+    got = fill_missing(df, {"t": "none", "ts": "1999-01-01 00:00:00", "n": 0}).collect()
+    assert [tuple(r) for r in got] == [
+        ("a", dt.datetime(1999, 1, 1), 0),
+        ("none", dt.datetime(2020, 1, 2, 3, 4, 5), 7),
+    ]
+
+
+def test_fill_from_anchor_touches_only_missing_rows_in_the_mask(spark):
+    rows = [
+        ("yes", None, 10),  # filled from its anchor
+        ("yes", 5, 10),  # stored value stays
+        ("no", None, 10),  # outside the mask
+        ("yes", None, None),  # anchor missing: stays missing
+    ]
+    df = spark.createDataFrame(rows, "m string, v bigint, anchor bigint")
+    got = fill_from_anchor(df, "v", F.col("m") == "yes", F.col("anchor") + 1).collect()
+    assert [r.v for r in got] == [11, 5, None, None]
