@@ -34,7 +34,7 @@ from souk.functions.temporal import (
     shift_micros,
 )
 from souk.operators.impute import fill_from_anchor
-from souk.operators.rows import first_per_key
+from souk.operators.rows import dedup_rows, first_per_key
 from souk.operators.stats import join_per_key
 from souk.sources.tables import read_table
 
@@ -289,6 +289,34 @@ def delivery_delays(repaired: DataFrame) -> DataFrame:
     )
 
 
+def late_delivery_by_seller(repaired: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per seller: delivered orders and lines, and how many arrived after the estimate.
+
+    An order counts when it is delivered with a delivery date (stored or
+    imputed) and an estimate; it is late when delivered after the estimate.
+    The orders are first reduced to one flag per order and the distinct lines
+    to one count per (order, seller), so the join on order_id meets one row per
+    order and seller, however many lines an order or a seller holds.
+    """
+    late = micros_between(ESTIMATED, DELIVERED) > 0
+    flags = (
+        repaired.filter(_is_delivered() & F.col(DELIVERED).isNotNull() & F.col(ESTIMATED).isNotNull())
+        .groupBy("order_id")
+        .agg(F.max(late).alias("late"))
+    )
+    per_order_seller = dedup_rows(lines).groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_order_seller.join(flags, "order_id")
+    n_lines = F.sum("n")
+    n_late_lines = F.sum(F.when(F.col("late"), F.col("n")).otherwise(F.lit(0)))
+    return joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count_if(F.col("late")).alias("n_late_orders"),
+        n_lines.alias("n_lines"),
+        n_late_lines.alias("n_late_lines"),
+        (n_late_lines / n_lines).alias("late_line_share"),
+    )
+
+
 def customer_orders(buyers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Left join of buyers to their orders; buyers without orders keep one row."""
     orders = purchases.select(*ORDER_COLUMNS)
@@ -385,6 +413,11 @@ def delivery_delay_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     return delivery_delays(repaired_orders(_purchases(spark, root), _buyers(spark, root)))
 
 
+def late_delivery_by_seller_job(spark: SparkSession, root: str) -> DataFrame:
+    repaired = repaired_orders(_purchases(spark, root), _buyers(spark, root))
+    return late_delivery_by_seller(repaired, read_table(spark, root, "order_lines"))
+
+
 def customer_orders_join_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_orders(read_table(spark, root, "buyers"), _purchases(spark, root))
 

@@ -22,6 +22,7 @@ from souk.operators.profile import (
     value_types,
 )
 from souk.operators.rows import dedup_rows
+from souk.operators.stats import join_per_key
 from souk.sources.position import POSITION, apply_offsets, dense_ordinal, file_offsets
 from souk.sources.tables import MARKETPLACE_TABLES, read_table
 
@@ -76,6 +77,29 @@ def zip_prefix_centroids(points: DataFrame) -> DataFrame:
     )
 
 
+def buyer_locations(buyers: DataFrame, points: DataFrame) -> DataFrame:
+    """Distinct buyers with the centroid of their zip prefix; ``located`` says if one exists.
+
+    The centroids hold one row per prefix, a number bounded by the prefix
+    format rather than by the data volume; ``join_per_key`` checks that count
+    before broadcasting them, so the buyers are not shuffled for the join.
+    """
+    centroids = zip_prefix_centroids(points).select(
+        F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"), "centroid_lat", "centroid_lng"
+    )
+    located = join_per_key(clean_customers(buyers), centroids, ["customer_zip_code_prefix"])
+    return located.select(
+        "customer_id",
+        "customer_unique_id",
+        "customer_zip_code_prefix",
+        "customer_city",
+        "customer_state",
+        "centroid_lat",
+        "centroid_lng",
+        F.col("centroid_lat").isNotNull().alias("located"),
+    )
+
+
 def _per_table(
     spark: SparkSession,
     root: str,
@@ -135,6 +159,10 @@ def zip_prefix_centroids_job(spark: SparkSession, root: str) -> DataFrame:
     return zip_prefix_centroids(read_table(spark, root, "geo_points"))
 
 
+def buyer_locations_job(spark: SparkSession, root: str) -> DataFrame:
+    return buyer_locations(read_table(spark, root, "buyers"), read_table(spark, root, "geo_points"))
+
+
 def null_counts_by_status_job(spark: SparkSession, root: str) -> DataFrame:
     return null_counts(read_table(spark, root, "purchases"), by=["order_status"])
 
@@ -195,6 +223,14 @@ FROM (SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_
 GROUP BY geolocation_zip_code_prefix
 """
 
+BUYER_LOCATIONS_SQL = f"""
+WITH c AS ({ZIP_PREFIX_CENTROIDS_SQL})
+SELECT b.customer_id, b.customer_unique_id, b.customer_zip_code_prefix, b.customer_city, b.customer_state,
+       c.centroid_lat, c.centroid_lng, c.centroid_lat IS NOT NULL AS located
+FROM (SELECT DISTINCT * FROM buyers) b
+LEFT JOIN c ON b.customer_zip_code_prefix = c.geolocation_zip_code_prefix
+"""
+
 TABLE_SHAPE_SQL = _union(
     [f"SELECT '{t}' AS table_name, count(*) AS n_rows, {len(_columns(t))} AS n_columns FROM {t}" for t in MARKETPLACE_TABLES]
 )

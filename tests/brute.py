@@ -147,6 +147,29 @@ def delivery_delay_by_state(root: str) -> list[tuple]:
     return out
 
 
+def late_delivery_by_seller(root: str) -> list[tuple]:
+    orders, _, _ = repaired(root)
+    late = {}
+    for o in orders:
+        delivered, estimated = o["order_delivered_customer_date"], o["order_estimated_delivery_date"]
+        if o["order_status"] == "delivered" and delivered is not None and estimated is not None:
+            late[o["order_id"]] = late.get(o["order_id"], False) or delivered > estimated
+    per_pair = {}
+    for line in {tuple(r.items()) for r in rows(root, "order_lines")}:
+        r = dict(line)
+        if r["order_id"] in late:
+            key = (r["order_id"], r["seller_id"])
+            per_pair[key] = per_pair.get(key, 0) + 1
+    per_seller = {}
+    for (order_id, seller_id), n in per_pair.items():
+        s = per_seller.setdefault(seller_id, [0, 0, 0, 0])
+        s[0] += 1
+        s[1] += late[order_id]
+        s[2] += n
+        s[3] += n if late[order_id] else 0
+    return [(k, a, b, c, d, d / c) for k, (a, b, c, d) in per_seller.items()]
+
+
 def delivered_orders_left_undated(root: str) -> list[tuple]:
     orders, _, _ = repaired(root)
     out = set()

@@ -14,6 +14,7 @@ CASES = [
     (orders.city_delivery_means_job, brute.city_delivery_means),
     (orders.delivered_orders_left_undated_job, brute.delivered_orders_left_undated),
     (orders.delivery_delay_by_state_job, brute.delivery_delay_by_state),
+    (orders.late_delivery_by_seller_job, brute.late_delivery_by_seller),
     (orders.imputed_milestones_report_job, brute.imputed_milestones),
     (payments.clean_payments_job, brute.clean_payments),
     (payments.payments_dropped_by_dedup_job, brute.payments_dropped),

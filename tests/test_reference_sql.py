@@ -44,6 +44,7 @@ CASES = [
     (tables.clean_category_names_job, tables.CLEAN_CATEGORY_NAMES_SQL),
     (tables.points_per_zip_prefix_job, tables.POINTS_PER_ZIP_PREFIX_SQL),
     (tables.zip_prefix_centroids_job, tables.ZIP_PREFIX_CENTROIDS_SQL),
+    (tables.buyer_locations_job, tables.BUYER_LOCATIONS_SQL),
     (tables.table_shape_job, tables.TABLE_SHAPE_SQL),
     (tables.null_counts_job, tables.NULL_COUNTS_SQL),
     (tables.column_types_job, tables.COLUMN_TYPES_SQL),
