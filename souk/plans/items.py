@@ -192,6 +192,44 @@ def category_price_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def category_freight_rates(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Freight per kilogram and per litre of product volume, per English category.
+
+    A product's category, weight and volume (length x height x width) are the
+    smallest non-NULL values among its rows.  Rates divide the freight of lines
+    with a freight value by the weight or volume they shipped; only products of
+    positive weight (volume) count towards the rate per kilogram (litre).  Lines
+    are reduced to one row per product before meeting the products, so a hot
+    product is one row of the join.
+    """
+    per_product = distinct_lines(lines).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count("freight_value").alias("_n_freight"),
+        F.sum("freight_value").alias("_freight"),
+    )
+    volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
+    sizes = (
+        products.filter(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(
+            F.min(translate("product_category_name")).alias("category"),
+            F.min("product_weight_g").alias("_weight_g"),
+            F.min(volume).alias("_volume_cm3"),
+        )
+    )
+    joined = per_product.join(sizes, "product_id", "left")
+    weighed = F.col("_weight_g") > 0
+    measured = F.col("_volume_cm3") > 0
+    grams = F.sum(F.when(weighed, F.col("_n_freight") * F.col("_weight_g")))
+    cm3 = F.sum(F.when(measured, F.col("_n_freight") * F.col("_volume_cm3")))
+    return joined.groupBy("category").agg(
+        F.sum("_n").cast("bigint").alias("n_lines"),
+        (F.sum("_freight") / F.sum("_n_freight")).alias("mean_freight"),
+        (F.sum(F.when(weighed, F.col("_freight"))) / (grams / F.lit(1000.0))).alias("freight_per_kg"),
+        (F.sum(F.when(measured, F.col("_freight"))) / (cm3 / F.lit(1000.0))).alias("freight_per_litre"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over tables stored under a root folder.
 
@@ -241,6 +279,10 @@ def seller_price_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     return seller_price_outliers(_lines(spark, root), read_table(spark, root, "merchants"))
 
 
+def product_size_freight_job(spark: SparkSession, root: str) -> DataFrame:
+    return category_freight_rates(_lines(spark, root), read_table(spark, root, "products"))
+
+
 def describe_numeric_job(spark: SparkSession, root: str) -> DataFrame:
     return describe_lines(_lines(spark, root))
 
@@ -367,3 +409,22 @@ SELECT cat.category, count(*) AS n_lines, avg(d.price) AS mean_price, quantile_c
 FROM d LEFT JOIN cat ON d.product_id = cat.product_id
 GROUP BY cat.category
 """
+
+PRODUCT_SIZE_FREIGHT_SQL = f"""
+{_DISTINCT_LINES},
+mapping(pt, en) AS (VALUES {_mapping_values_sql()}),
+pp AS (SELECT product_id, count(*) AS n, count(freight_value) AS nf, sum(freight_value) AS fr
+       FROM d GROUP BY product_id),
+sz AS (SELECT p.product_id, min(coalesce(mapping.en, p.product_category_name)) AS category,
+              min(p.product_weight_g) AS w,
+              min(p.product_length_cm * p.product_height_cm * p.product_width_cm) AS v
+       FROM products p LEFT JOIN mapping ON p.product_category_name = mapping.pt
+       WHERE p.product_id IS NOT NULL GROUP BY p.product_id)
+SELECT sz.category, CAST(sum(pp.n) AS BIGINT) AS n_lines, sum(pp.fr) / sum(pp.nf) AS mean_freight,
+       sum(CASE WHEN sz.w > 0 THEN pp.fr END) / (sum(CASE WHEN sz.w > 0 THEN pp.nf * sz.w END) / 1000.0)
+           AS freight_per_kg,
+       sum(CASE WHEN sz.v > 0 THEN pp.fr END) / (sum(CASE WHEN sz.v > 0 THEN pp.nf * sz.v END) / 1000.0)
+           AS freight_per_litre
+FROM pp LEFT JOIN sz ON pp.product_id = sz.product_id
+GROUP BY sz.category
+"""

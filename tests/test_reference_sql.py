@@ -29,6 +29,7 @@ CASES = [
     (items.seller_price_outliers_job, items.SELLER_PRICE_OUTLIERS_SQL),
     (items.describe_numeric_job, items.DESCRIBE_NUMERIC_SQL),
     (items.category_price_summary_job, items.CATEGORY_PRICE_SUMMARY_SQL),
+    (items.product_size_freight_job, items.PRODUCT_SIZE_FREIGHT_SQL),
     (reviews.low_score_comments_job, reviews.LOW_SCORE_COMMENTS_SQL),
     (reviews.one_star_review_topics_job, reviews.ONE_STAR_REVIEW_TOPICS_SQL),
     (reviews.review_class_counts_job, reviews.REVIEW_CLASS_COUNTS_SQL),
