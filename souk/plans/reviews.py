@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from souk.functions.temporal import mean_micros, micros_between, parse_timestamp
 from souk.functions.text import NO_COMMENT, classify
 from souk.operators.impute import fill_missing
+from souk.plans.orders import repaired_orders
 from souk.operators.rows import dedup_ignoring
 from souk.sources.position import POSITION
 from souk.sources.tables import read_table
@@ -75,6 +77,41 @@ def review_class_counts(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("review_class").agg(*[F.count(F.col(c)).alias(c) for c in cols])
 
 
+US_PER_HOUR = 3_600_000_000
+
+
+def review_delay_by_class(cleaned: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Per review class: reviews of delivered orders, how many of those orders came late,
+    and the mean hours from delivery to the review's creation.
+
+    ``cleaned`` is the cleaned reviews, ``repaired`` the repaired orders.  An
+    order takes part when it is delivered with a delivery date (stored or
+    imputed); it is late when delivered after its estimate.  The orders are
+    reduced to one row per order_id before the join.  Reviews created before
+    the delivery time are counted apart and weigh negatively on the mean, which
+    is an exact microsecond mean truncated toward zero, shown in hours.
+    """
+    delivered_at = F.col("order_delivered_customer_date")
+    late = micros_between("order_estimated_delivery_date", delivered_at) > 0
+    per_order = (
+        repaired.filter((F.col("order_status") == F.lit("delivered")) & delivered_at.isNotNull())
+        .groupBy("order_id")
+        .agg(F.max(delivered_at).alias("_delivered_at"), F.max(late).alias("_late"))
+    )
+    reviews = cleaned.select("order_id", "review_class", parse_timestamp("review_creation_date").alias("_created"))
+    joined = reviews.join(per_order, "order_id")
+    after_us = micros_between("_delivered_at", "_created")
+    n_reviews = F.count(F.lit(1))
+    n_late = F.count_if(F.col("_late"))
+    return joined.groupBy("review_class").agg(
+        n_reviews.alias("n_reviews"),
+        n_late.alias("n_late_orders"),
+        (n_late / n_reviews).alias("late_share"),
+        (mean_micros(after_us).cast("double") / F.lit(float(US_PER_HOUR))).alias("mean_hours_after_delivery"),
+        F.count_if(after_us < 0).alias("n_before_delivery"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over tables stored under a root folder.
 
@@ -161,3 +198,11 @@ SELECT review_score, review_class, n_reviews,
        n_reviews / sum(n_reviews) OVER (PARTITION BY review_score) AS share
 FROM c
 """
+
+
+def review_delay_by_class_job(spark: SparkSession, root: str) -> DataFrame:
+    cleaned = clean_reviews(_reviews(spark, root, position=True))
+    repaired = repaired_orders(
+        read_table(spark, root, "purchases"), read_table(spark, root, "buyers", position=True)
+    )
+    return review_delay_by_class(cleaned, repaired)

@@ -248,6 +248,30 @@ def clean_reviews(root: str) -> list[tuple]:
     return out
 
 
+def review_delay_by_class(root: str) -> list[tuple]:
+    orders, _, _ = repaired(root)
+    per_order = {}
+    for o in orders:
+        delivered, estimated = o["order_delivered_customer_date"], o["order_estimated_delivery_date"]
+        if o["order_status"] == "delivered" and delivered is not None:
+            at, late = per_order.get(o["order_id"], (delivered, None))
+            is_late = None if estimated is None else delivered > estimated
+            late = is_late if late is None else (late or bool(is_late))
+            per_order[o["order_id"]] = (max(at, delivered), late)
+    per_class = {}
+    for r in clean_reviews(root):
+        if r[1] in per_order:
+            at, late = per_order[r[1]]
+            after = us(at, dt.datetime.strptime(r[5], FMT))
+            per_class.setdefault(r[7], []).append((after, late))
+    out = []
+    for name, v in per_class.items():
+        n_late = sum(1 for _, late in v if late)
+        out.append((name, len(v), n_late, n_late / len(v), mean_us([a for a, _ in v]) / 3_600_000_000,
+                    sum(1 for a, _ in v if a < 0)))
+    return out
+
+
 def row_ordinals(root: str) -> list[tuple]:
     return [(i, r["order_id"]) for i, r in enumerate(rows(root, "purchases"))]
 

@@ -19,6 +19,7 @@ CASES = [
     (payments.clean_payments_job, brute.clean_payments),
     (payments.payments_dropped_by_dedup_job, brute.payments_dropped),
     (reviews.clean_reviews_job, brute.clean_reviews),
+    (reviews.review_delay_by_class_job, brute.review_delay_by_class),
     (tables.row_ordinal_job, brute.row_ordinals),
     (tables.distinct_statuses_job, brute.distinct_statuses),
     (items.head_rows_job, brute.head_rows),
