@@ -317,6 +317,28 @@ def late_delivery_by_seller(repaired: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def repeat_buyers(buyers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Persons (``customer_unique_id``) with more than one order, and their purchase span.
+
+    Orders reach a person through ``customer_id``.  Both sides are first reduced
+    to distinct pairs, and (person, order, purchase time) triples are made
+    distinct before the per-person aggregate: that shuffle spreads a person
+    holding a third of the orders over many tasks, and the aggregate itself is
+    pre-summed in every task.  ``days_between`` is last minus first purchase.
+    """
+    persons = buyers.select("customer_id", "customer_unique_id").filter(F.col("customer_id").isNotNull()).distinct()
+    orders = purchases.select("order_id", "customer_id", parse_timestamp(PURCHASE).alias(PURCHASE)).distinct()
+    triples = orders.join(persons, "customer_id").select("customer_unique_id", "order_id", PURCHASE).distinct()
+    per_person = triples.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.min(PURCHASE).alias("first_purchase"),
+        F.max(PURCHASE).alias("last_purchase"),
+    )
+    return per_person.filter(F.col("n_orders") > 1).withColumn(
+        "days_between", _days(micros_between("first_purchase", "last_purchase"))
+    )
+
+
 def customer_orders(buyers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Left join of buyers to their orders; buyers without orders keep one row."""
     orders = purchases.select(*ORDER_COLUMNS)
@@ -418,6 +440,10 @@ def late_delivery_by_seller_job(spark: SparkSession, root: str) -> DataFrame:
     return late_delivery_by_seller(repaired, read_table(spark, root, "order_lines"))
 
 
+def repeat_buyers_job(spark: SparkSession, root: str) -> DataFrame:
+    return repeat_buyers(read_table(spark, root, "buyers"), _purchases(spark, root))
+
+
 def customer_orders_join_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_orders(read_table(spark, root, "buyers"), _purchases(spark, root))
 
@@ -497,3 +523,14 @@ SELECT DISTINCT order_id, customer_id FROM purchases p
 WHERE customer_id IS NULL
    OR NOT EXISTS (SELECT 1 FROM buyers b WHERE b.customer_id = p.customer_id)
 """
+
+REPEAT_BUYERS_SQL = """
+WITH t AS (
+  SELECT DISTINCT b.customer_unique_id, p.order_id, CAST(p.order_purchase_timestamp AS TIMESTAMP) AS ts
+  FROM purchases p JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM buyers) b
+    ON p.customer_id = b.customer_id
+)
+SELECT customer_unique_id, count(*) AS n_orders, min(ts) AS first_purchase, max(ts) AS last_purchase,
+       CAST(date_diff('microsecond', min(ts), max(ts)) AS DOUBLE) / 86400000000 AS days_between
+FROM t GROUP BY customer_unique_id HAVING count(*) > 1
+"""

@@ -18,6 +18,7 @@ CASES = [
     (orders.customer_orders_join_job, orders.CUSTOMER_ORDERS_JOIN_SQL),
     (orders.customers_without_orders_job, orders.CUSTOMERS_WITHOUT_ORDERS_SQL),
     (orders.orders_without_customer_job, orders.ORDERS_WITHOUT_CUSTOMER_SQL),
+    (orders.repeat_buyers_job, orders.REPEAT_BUYERS_SQL),
     (items.clean_order_items_job, items.CLEAN_ORDER_ITEMS_SQL),
     (items.exact_quantiles_job, items.EXACT_QUANTILES_SQL),
     (items.iqr_fences_job, items.IQR_FENCES_SQL),
