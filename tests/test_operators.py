@@ -219,3 +219,15 @@ def test_fill_from_anchor_touches_only_missing_rows_in_the_mask(spark):
     df = spark.createDataFrame(rows, "m string, v bigint, anchor bigint")
     got = fill_from_anchor(df, "v", F.col("m") == "yes", F.col("anchor") + 1).collect()
     assert [r.v for r in got] == [11, 5, None, None]
+
+
+def test_great_circle_distance_and_bands(spark):
+    from souk.plans.logistics import distance_band, great_circle_km
+
+    rows = [(0.0, 0.0, 1.0, 0.0), (-23.55, -46.63, -22.91, -43.17), (0.0, 0.0, 0.0, 0.0), (None, 0.0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    km = great_circle_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))
+    got = df.select(km.alias("km"), distance_band(km).alias("band")).collect()
+    assert got[0].km == pytest.approx(111.195, abs=1e-3)
+    assert got[1].km == pytest.approx(360.7, abs=1.0)
+    assert [r.band for r in got] == [50, 200, 0, None]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from souk.plans import consistency, items, orders, payments, products, reviews, tables
+from souk.plans import consistency, items, logistics, orders, payments, products, reviews, tables
 from tests.conftest import assert_same_rows, table_roots
 
 CASES = [
@@ -54,6 +54,7 @@ CASES = [
     (tables.table_quality_summary_job, tables.TABLE_QUALITY_SUMMARY_SQL),
     (tables.null_counts_by_status_job, tables.NULL_COUNTS_BY_STATUS_SQL),
     (tables.row_counts_by_status_job, tables.ROW_COUNTS_BY_STATUS_SQL),
+    (logistics.seller_distance_freight_job, logistics.SELLER_DISTANCE_FREIGHT_SQL),
     (consistency.orphan_keys_job, consistency.ORPHAN_KEYS_SQL),
     (consistency.city_spelling_variants_job, consistency.CITY_SPELLING_VARIANTS_SQL),
 ]
