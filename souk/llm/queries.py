@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from souk.llm.batches import held_out
+from souk.llm.language import identify_languages, learn_profiles
+from souk.llm.mixing import mix_sources
 from souk.llm.near_duplicates import near_duplicates
 
 
@@ -14,3 +18,17 @@ def corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Each document's near-duplicate component over two-word shingles."""
     return near_duplicates(corpus(spark, root, "documents"), shingle_words=2)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, by profiles of the documents that are not held out."""
+    docs = corpus(spark, root, "documents")
+    profiles = learn_profiles(docs.where(~held_out()))
+    rows = docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "text")
+    return identify_languages(rows, profiles, "doc_id", "held_out")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the mix takes from each document, repeats counted."""
+    mixed = mix_sources(corpus(spark, root, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
