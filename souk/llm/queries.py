@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.batches import held_out
+from souk.llm.batches import held_out, written
 from souk.llm.language import identify_languages, learn_profiles
 from souk.llm.mixing import mix_sources
 from souk.llm.near_duplicates import near_duplicates
+from souk.llm.quality_model import fit_quality_model, score_documents, with_statistics
+from souk.llm.quality_rules import fit_line_model, judge_documents
 
 
 def corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -32,3 +34,19 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes from each document, repeats counted."""
     mixed = mix_sources(corpus(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and verdict of the quality rules for each document."""
+    docs = corpus(spark, root, "documents")
+    return judge_documents(docs, fit_line_model(docs, corpus(spark, root, "labels")))
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality score, learned from labelled documents that are not held out."""
+    docs = corpus(spark, root, "documents").withColumn("held_out", F.coalesce(held_out(), F.lit(False)))
+    described = written(with_statistics(docs, "doc_id", "held_out"), "statistics")
+    labels = corpus(spark, root, "labels").where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    model = fit_quality_model(described.where(~held_out()).join(labels, "doc_id"))
+    scores = score_documents(described, model, "doc_id", "held_out")
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
