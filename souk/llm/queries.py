@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.batches import held_out, written
+from souk.llm.byte_bpe import rank_table, token_digests
 from souk.llm.language import identify_languages, learn_profiles
 from souk.llm.mixing import mix_sources
 from souk.llm.near_duplicates import near_duplicates
 from souk.llm.quality_model import fit_quality_model, score_documents, with_statistics
 from souk.llm.quality_rules import fit_line_model, judge_documents
+from souk.llm.secrets import FORMS, MODEL, fit_network, labelled_findings, scan_documents
 
 
 def corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +54,30 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = fit_quality_model(described.where(~held_out()).join(labels, "doc_id"))
     scores = score_documents(described, model, "doc_id", "held_out")
     return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the bytes they decode to."""
+    ranks = rank_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return token_digests(corpus(spark, root, "documents"), ranks)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of each document: counts and a digest of the known forms, and all spans."""
+    docs = corpus(spark, root, "documents")
+    found = scan_documents(docs, fit_network(labelled_findings(docs)))
+    known = F.filter("found", lambda s: s["kind"] != MODEL)
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, FORMS),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
