@@ -12,6 +12,8 @@ from souk.llm.byte_bpe import rank_table, token_digests
 from souk.llm.language import identify_languages, learn_profiles
 from souk.llm.mixing import mix_sources
 from souk.llm.near_duplicates import near_duplicates
+from souk.llm.nearest import nearest_neighbours
+from souk.llm.page_text import page_texts, wrappers
 from souk.llm.quality_model import fit_quality_model, score_documents, with_statistics
 from souk.llm.quality_rules import fit_line_model, judge_documents
 from souk.llm.secrets import FORMS, MODEL, fit_network, labelled_findings, scan_documents
@@ -81,3 +83,16 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(known), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = corpus(spark, root, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each page."""
+    pages = corpus(spark, root, "pages")
+    texts = page_texts(pages, written(wrappers(pages), "wrappers"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
