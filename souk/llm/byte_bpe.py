@@ -53,30 +53,35 @@ class ByteBpe:
             ]
         )
         self.bytes_of = {rank: bytes(byte_of[c] for c in token) for token, rank in vocabulary.items()}
+        self.decimal = {rank: str(rank) for rank in self.bytes_of}
         self.parts: dict[str, tuple] = {}
+        self.with_offsets = False
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[tuple[int, int]]]]:
-        """Ids and character offsets of each text; a token inside a character has that character's offsets.
+    def encode(self, texts: list[str], offsets: bool = True) -> list[tuple[list[int], Iterable[tuple[int, int]] | None]]:
+        """Ids and, if asked for, character offsets of each text; a token inside a character has that character's offsets.
 
         A single space between two visible characters always starts a token,
         so the parts between such spaces are encoded once each and remembered.
         """
         split = [text.split(" ") for text in texts]
-        if len(self.parts) > REMEMBERED_PARTS:
+        if len(self.parts) > REMEMBERED_PARTS or offsets > self.with_offsets:
             self.parts.clear()
+            self.with_offsets = offsets
+        run = self.tokenizer.encode_batch if offsets else self.tokenizer.encode_batch_fast
         new = list({part for parts in split for part in parts[1:]} - self.parts.keys())
-        for part, found in zip(new, self.tokenizer.encode_batch([f" {p}" for p in new], add_special_tokens=False), strict=True):
+        for part, found in zip(new, run([f" {p}" for p in new], add_special_tokens=False), strict=True):
             alone = part and not part[0].isspace() and not part[-1].isspace()
-            self.parts[part] = (found.ids, found.offsets) if alone else None
+            self.parts[part] = (found.ids, found.offsets if offsets else None) if alone else None
         out = []
         for text, parts in zip(texts, split, strict=True):
             rest = [self.parts[part] for part in parts[1:]]
             if None in rest or not parts[0] or parts[0][-1].isspace():
                 whole = self.tokenizer.encode(text, add_special_tokens=False)
-                out.append((whole.ids, whole.offsets))
+                out.append((whole.ids, whole.offsets if offsets else None))
                 continue
             first = self.tokenizer.encode(parts[0], add_special_tokens=False)
-            out.append((list(chain(first.ids, *(ids for ids, _ in rest))), _Offsets(parts, first.offsets, rest)))
+            ids = list(chain(first.ids, *[ids for ids, _ in rest]))
+            out.append((ids, _Offsets(parts, first.offsets, rest) if offsets else None))
         return out
 
     def decode(self, ids: Iterable[int]) -> bytes:
@@ -161,9 +166,9 @@ def token_digests(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     def run(batch: pa.RecordBatch) -> dict:
         bpe = codec(ranks)
         out = {"doc_id": batch["doc_id"], "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
-        for ids, _ in bpe.encode([text or "" for text in batch["text"].to_pylist()]):
+        for ids, _ in bpe.encode([text or "" for text in batch["text"].to_pylist()], offsets=False):
             out["n_tokens"].append(len(ids))
-            out["ids_sha256"].append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+            out["ids_sha256"].append(hashlib.sha256(",".join(map(bpe.decimal.__getitem__, ids)).encode()).hexdigest())
             out["decoded_sha256"].append(hashlib.sha256(bpe.decode(ids)).hexdigest())
         return out
 
