@@ -93,12 +93,17 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     """
     found = written(near_duplicates(docs, shingle_words, percent), "near-duplicates")
     rest = docs.join(found.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    rest = rest.select(*(f"`{c}`" for c in docs.columns))
     repeated = found.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = written(repeated, "repeated")
+    if repeated.isEmpty():
+        return rest  # one pass over the texts is enough
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
     first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     again = rest.join(repeated, "doc_id", "left_semi").select("doc_id", "text", row.alias("row"))
     again = again.withColumn("rank", first).where("rank = 1").select("row.*")
-    return rest.join(repeated, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns)).union(again)
+    once = rest.join(repeated, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    return once.union(again)
 
 
 def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
