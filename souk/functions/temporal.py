@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 US_PER_SECOND = 1_000_000
 US_PER_MINUTE = 60 * US_PER_SECOND
@@ -24,21 +25,27 @@ def _col(c: Column | str) -> Column:
 def parse_timestamp(col: Column | str, fmt: str | None = None) -> Column:
     """Parse text into a zone-less timestamp; NULL stays NULL, bad text fails.
 
-    Without ``fmt`` the text is cast, which reads ISO forms such as
-    ``yyyy-MM-dd HH:mm:ss`` with Spark's own parser (several times faster than
-    a pattern).  With ``fmt`` the text must match that pattern.  Either way a
+    Without ``fmt`` the text must be a full ``yyyy-MM-dd HH:mm:ss`` and is cast,
+    which is several times faster than parsing by a pattern; a date alone or a
+    time with a zone fails.  With ``fmt`` it must match that pattern.  Either way a
     non-NULL value that does not parse raises an error, whatever the session's
     ANSI setting.
     """
     c = _col(col)
-    parsed = c.try_cast("timestamp_ntz") if fmt is None else F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+    full = F.when(c.rlike(TIMESTAMP_TEXT), c)
+    parsed = full.try_cast("timestamp_ntz") if fmt is None else F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
     failure = F.raise_error(F.concat(F.lit("timestamp does not parse: "), c)).cast("timestamp_ntz")
     return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(F.coalesce(parsed, failure))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in microseconds, negative when ``end`` is earlier."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """``end - start`` in microseconds, negative when ``end`` is earlier.
+
+    Zone-less times are subtracted as they stand.  ``timestamp_diff`` would read
+    them in the session's time zone and lose an hour where clocks are put forward.
+    """
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(US_PER_SECOND)).cast("bigint")
 
 
 def shift_micros(ts: Column | str, micros: Column | str) -> Column:

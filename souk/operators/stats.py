@@ -12,12 +12,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.session import shared_dir
-
 # Relative rank error of the approximate quantiles: 1 / accuracy.
 DEFAULT_ACCURACY = 10_000
 
 
+def exact_percentiles(df: DataFrame, columns: dict[str, Sequence[float]]) -> DataFrame:
+    """One row with an array of exact percentiles for each column, NULLs skipped.
+
+    Values are first counted across the cluster, each with the number of its
+    rows, so the task that ranks them gets every distinct value once.
+    """
+    values = [F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("double").alias("value")) for c in columns]
+    counted = (
+        df.select(F.inline(F.array(*values)))
+        .filter(F.col("value").isNotNull())
+        .groupBy("column", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    own = {c: F.when(F.col("column") == c, F.col("value")) for c in columns}
+    return counted.agg(*[F.percentile(own[c], list(ps), F.col("n")).alias(c) for c, ps in columns.items()])
+
+
 def quantile_values(
     df: DataFrame,
     columns: Sequence[tuple[str, Sequence[float]]],
@@ -26,19 +41,17 @@ def quantile_values(
 ) -> DataFrame:
     """Long table ``(column_name, p, value)`` of quantiles, NULLs skipped.
 
-    Exact quantiles interpolate linearly at position ``p * (n - 1)``.  Spark's
-    exact ``percentile`` keeps a count per distinct value and merges the counts
-    in one task; that suits money in cents, but for continuous values at scale
+    Exact quantiles interpolate linearly at position ``p * (n - 1)``.  One task
+    ranks the distinct values; that suits money in cents, but for continuous values at scale
     pass ``exact=False`` for ``percentile_approx`` (a value that occurs in the
     data, rank error at most n / accuracy, bounded memory per task).
     All columns are computed in one aggregate, so the table is scanned once.
     """
-    aggs = []
-    for name, ps in columns:
-        c = F.col(f"`{name}`").cast("double")
-        q = F.percentile(c, list(ps)) if exact else F.percentile_approx(c, list(ps), accuracy)
-        aggs.append(q.alias(name))
-    one_row = df.agg(*aggs)
+    if exact:
+        one_row = exact_percentiles(df, dict(columns))
+    else:
+        doubles = {name: F.col(f"`{name}`").cast("double") for name, _ in columns}
+        one_row = df.agg(*[F.percentile_approx(doubles[c], list(ps), accuracy).alias(c) for c, ps in columns])
     parts = []
     for name, ps in columns:
         pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in ps]).alias("p"), F.col(f"`{name}`").alias("value"))
@@ -60,7 +73,7 @@ def tukey_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataF
 
     The lower fence is not clamped at zero.  One aggregate for all columns.
     """
-    one_row = df.agg(*[F.percentile(F.col(f"`{c}`").cast("double"), [0.25, 0.75]).alias(c) for c in columns])
+    one_row = exact_percentiles(df, {c: [0.25, 0.75] for c in columns})
     rows = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -102,31 +115,18 @@ def inside_fences(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     return df.filter((c >= lower) & (c <= upper))
 
 
-# A per-key table joined onto every row is broadcast when it holds at most this
-# many rows (about 100 bytes each for a text key and two numbers).
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def join_per_key(
-    df: DataFrame, per_key: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def join_per_key(df: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``per_key`` (one row per key) onto every row of ``df``.
 
-    ``per_key`` is computed once and stored in the shared folder
-    (``checkpoint``), then its row count is checked.  Up to ``max_rows`` rows it
-    is broadcast, so ``df`` is not shuffled at all and a key holding a third of
-    the rows costs no more than any other.  Beyond that it is a shuffle join, in
-    which adaptive execution splits the partitions of hot keys.
+    The join stays part of the plan.  Adaptive execution measures ``per_key`` and
+    broadcasts it if it is small, so ``df`` is not shuffled and a key holding a
+    third of the rows costs no more than any other.  Otherwise it is a shuffle
+    join, in which the partitions of hot keys are split.
     """
-    shared_dir(df.sparkSession)
-    stored = per_key.checkpoint(eager=True)
-    side = F.broadcast(stored) if stored.count() <= max_rows else stored
-    return df.join(side, list(keys), "left")
+    return df.join(per_key, list(keys), "left")
 
 
-def with_group_aggregate(
-    df: DataFrame, keys: Sequence[str], aggregates: dict[str, Column], max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def with_group_aggregate(df: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
     """Attach per-group aggregates to every row, NULL keys getting NULL.
 
     The aggregate runs as a grouped aggregate with a map-side combine and is
@@ -138,4 +138,4 @@ def with_group_aggregate(
     for k in keys:
         present = present & F.col(k).isNotNull()
     grouped = df.filter(present).groupBy(*keys).agg(*[agg.alias(name) for name, agg in aggregates.items()])
-    return join_per_key(df, grouped, keys, max_rows)
+    return join_per_key(df, grouped, keys)

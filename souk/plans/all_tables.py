@@ -5,10 +5,11 @@ buyers (with their input positions, so "first buyers row" keeps its meaning);
 the other jobs are independent.
 
 Publishing: each table is written as Parquet to a new staging folder and then
-renamed to ``<out_root>/<table>``.  A table folder therefore exists only when
-complete.  A rerun after a stop skips tables already published and writes the
-others again into new staging folders; nothing is deleted, and a staging folder
-left by a stopped run is never read.
+renamed to ``<out_root>/<table>``.  A table is complete if its folder holds the
+``_SUCCESS`` file that Spark writes last.  A rerun after a stop skips complete
+tables and writes the others again.  Nothing is deleted: a folder without that
+file, as a rename stopped on an object store can leave, is set aside under
+``_incomplete``, and a staging folder left by a stopped run is never read.
 """
 
 from __future__ import annotations
@@ -36,10 +37,15 @@ def _fs(spark: SparkSession, path: str):
 def publish(spark: SparkSession, df: DataFrame, out_root: str, name: str) -> str:
     """Write ``df`` to ``<out_root>/<name>`` unless a complete copy is there already."""
     final = f"{out_root.rstrip('/')}/{name}"
+    refuse_input_path(df, final)
     final_path, fs = _fs(spark, final)
-    if fs.exists(final_path):
+    if fs.exists(_fs(spark, f"{final}/_SUCCESS")[0]):
         return final
-    refuse_input_path(df, final)
+    if fs.exists(final_path):
+        aside, _ = _fs(spark, f"{out_root.rstrip('/')}/_incomplete/{name}-{uuid.uuid4().hex[:12]}")
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(final_path, aside):
+            raise OSError(f"could not set aside the incomplete {final}")
     staging = f"{out_root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(staging)
     staging_path, _ = _fs(spark, staging)

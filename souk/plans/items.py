@@ -184,6 +184,8 @@ def category_price_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
     # so the join on product_id never meets a hot product's lines one by one.
     per_price = distinct_lines(lines).groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("_n"))
     with_category = per_price.join(categories, "product_id", "left")
+    # The median's task then gets each price of a category once.
+    with_category = with_category.groupBy("category", "price").agg(F.sum("_n").alias("_n"))
     priced = F.col("price").isNotNull()
     return with_category.groupBy("category").agg(
         F.sum("_n").cast("bigint").alias("n_lines"),

@@ -16,9 +16,9 @@ stored delivery.  Means are exact sums of microseconds truncated toward zero.
 The buyer's city comes from the first buyers row of the order's customer_id.
 
 Plan shape: one scalar subquery computes both global means in a single scan;
-the city is joined on customer_id; the per-city means are a grouped aggregate,
-stored once and broadcast back onto the orders after a check of its row count,
-so the orders are never shuffled by city (one city holds a sixth of them).
+the city is joined on customer_id; the per-city means are a grouped aggregate
+joined back onto the orders, which adaptive execution broadcasts if it is small,
+so the orders need no shuffle by city (one city holds a sixth of them).
 """
 
 from __future__ import annotations

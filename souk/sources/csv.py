@@ -76,7 +76,6 @@ def _header(spark: SparkSession, path: str, multiline: bool) -> list[str]:
         .option("header", "true")
         .option("multiLine", str(multiline).lower())
         .option("inferSchema", "false")
-        .option("samplingRatio", "0.0001")
         .csv(path)
     )
     return probe.columns
@@ -110,6 +109,8 @@ def read_csv(
         .option("multiLine", str(multiline).lower())
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
+        # Records are parsed whole, so that a short or long one fails whichever columns are used.
+        .option("columnPruning", "false")
         .option("nullValue", _UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .schema(text_schema)
@@ -143,7 +144,7 @@ def _with_csv_position(df: DataFrame) -> DataFrame:
     ``monotonically_increasing_id`` values are consecutive.  A record's index in
     its file is the number of records in earlier splits of that file plus its
     distance from the split's first id.  The per-split table has one row per
-    input split and is broadcast.
+    input split; adaptive execution broadcasts it if it is small.
     """
     from pyspark.sql import Window
 
@@ -163,7 +164,7 @@ def _with_csv_position(df: DataFrame) -> DataFrame:
             F.lit(0),
         ).alias("_before"),
     )
-    out = df.join(F.broadcast(splits), ["_file", "_block"])
+    out = df.join(splits, ["_file", "_block"])
     return out.withColumn(
         POSITION,
         F.struct(
