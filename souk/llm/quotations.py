@@ -62,18 +62,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         ),
         "messages",
     )
-    linked = parsed
-    for key in ("whole", "own"):
-        originals = parsed.where(f"{key} IS NOT NULL AND sent IS NOT NULL").groupBy(F.col(key).alias(f"quotes_{key}"))
-        originals = originals.agg(F.min(F.struct("sent", "message_id")).alias(f"by_{key}"))
-        linked = linked.join(originals, f"quotes_{key}", "left")
-
-    def earlier(key: str) -> Column:
-        return F.when(F.col(f"by_{key}.sent") < F.col("sent"), F.col(f"by_{key}.message_id"))
-
-    linked = written(linked.withColumn("parent_id", F.coalesce(earlier("whole"), earlier("own"))), "links")
-    starts = _thread_starts(linked.select("message_id", "parent_id"))
-    return linked.join(starts, "message_id").select(
+    parents = _quoted_originals(parsed)
+    links = written(parsed.select("message_id").join(parents, "message_id", "left"), "links")
+    return parsed.join(links.join(_thread_starts(links), "message_id"), "message_id").select(
         "thread_id",
         "depth",
         "message_id",
@@ -85,18 +76,42 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     )
 
 
+def _quoted_originals(parsed: DataFrame) -> DataFrame:
+    """``message_id`` and ``parent_id`` of the messages that quote an earlier one.
+
+    Only hashes and ids are shuffled here, never texts.
+    """
+
+    def passages(whole: str, own: str) -> DataFrame:
+        both = [F.struct(F.lit(n).alias("choice"), F.col(name).alias("hash")) for n, name in enumerate((whole, own))]
+        rows = parsed.where("sent IS NOT NULL").select("message_id", "sent", F.inline(F.array(*both)))
+        return rows.where("hash IS NOT NULL")
+
+    originals = passages("whole", "own").groupBy("choice", "hash").agg(F.min(F.struct("sent", "message_id")).alias("first"))
+    found = passages("quotes_whole", "quotes_own").join(originals, ["choice", "hash"]).where("first.sent < sent")
+    return found.groupBy("message_id").agg(F.min_by("first.message_id", "choice").alias("parent_id"))
+
+
 def _thread_starts(links: DataFrame) -> DataFrame:
     """First message and depth of every message.
 
-    Each round replaces a message's ancestor by that one's own ancestor, which
+    Each round replaces a reply's ancestor by that one's own ancestor, which
     doubles the distance, so a thread of n replies takes about log2(n) rounds.
+    A round holds only replies that have not met their thread's start and the
+    ancestors that these still pass, so long threads cost the short ones nothing.
     """
-    depth = F.when(F.col("parent_id").isNull(), 0).otherwise(1)
-    now = written(links.select("message_id", F.coalesce("parent_id", "message_id").alias("up"), depth.alias("depth")), "threads")
+    replies = links.where("parent_id IS NOT NULL").select("message_id", F.col("parent_id").alias("up"), F.lit(1).alias("depth"))
+    parents = links.select(F.col("message_id").alias("up"), F.col("parent_id").isNull().alias("at_start"))
+    steps = written(replies.join(parents, "up").withColumn("moved", F.lit(True)), "threads")
+    found = links.where("parent_id IS NULL").select("message_id", F.col("message_id").alias("thread_id"), F.lit(0).alias("depth"))
     while True:
-        above = now.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        after = now.join(above, "up").select("message_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "more")
-        after = written(after, "threads")
-        now = after.drop("more")
-        if after.where("more > 0").isEmpty():
-            return now.withColumnRenamed("up", "thread_id")
+        found = found.union(steps.where("moved AND at_start").select("message_id", "up", "depth"))
+        open_replies = steps.where("NOT at_start").select("message_id", "up", "depth")
+        if open_replies.isEmpty():
+            return found
+        above = steps.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), "at_start")
+        moved = open_replies.join(above, "up").select(
+            "message_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "at_start", F.lit(True).alias("moved")
+        )
+        passed = steps.where("at_start").join(open_replies.select(F.col("up").alias("message_id")), "message_id", "left_semi")
+        steps = written(moved.unionByName(passed.withColumn("moved", F.lit(False))), "threads")

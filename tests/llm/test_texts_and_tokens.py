@@ -115,9 +115,14 @@ def test_conversations_from_quotes(spark):
     messages = spark.createDataFrame(rows, "message_id string, sent long, author string, text string")
     found = {r.message_id: r for r in link_quotations(messages).collect()}
     assert {k: (r.thread_id, r.depth, r.parent_id) for k, r in found.items()} == {
-        "a": ("a", 0, None), "b": ("a", 1, "a"), "c": ("a", 2, "b"), "d": ("a", 2, "b"),
-        "e": ("e", 0, None), "f": ("f", 0, None), "g": ("g", 0, None),
-    }
+        "a": ("a", 0, None),
+        "b": ("a", 1, "a"),
+        "c": ("a", 2, "b"),
+        "d": ("a", 2, "b"),
+        "e": ("e", 0, None),
+        "f": ("f", 0, None),
+        "g": ("g", 0, None),
+    }
     assert (found["b"].text, found["c"].text, found["c"].quote_levels) == ("Yes.", "Good.", 2)
     assert link_quotations(messages.limit(0)).collect() == []
 
@@ -153,3 +158,16 @@ def test_mix_comes_near_its_targets(spark):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in found)
     assert mix_sources(docs.limit(0)).collect() == []
+
+
+def test_threads_of_any_length_find_their_start(spark):
+    # Made-up messages: one chain of 70 replies, a fork from its middle, and many replies to one message.
+    parent = {0: None} | {n: n - 1 for n in range(1, 71)} | {71: 30, 72: 71, 73: None} | {n: 73 for n in range(74, 120)}
+    rows = [(n, n, "a", f"> message {up}\nmessage {n}" if up is not None else f"message {n}") for n, up in parent.items()]
+    messages = spark.createDataFrame(rows, "message_id int, sent int, author string, text string")
+
+    def walk(n: int, depth: int = 0) -> tuple:
+        return (n, depth) if parent[n] is None else walk(parent[n], depth + 1)
+
+    found = {r.message_id: (r.parent_id, (r.thread_id, r.depth)) for r in link_quotations(messages).collect()}
+    assert found == {n: (up, walk(n)) for n, up in parent.items()}
