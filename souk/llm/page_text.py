@@ -39,12 +39,12 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _HOLDERS = {
     "html", "head", "body", "div", "section", "article", "main", "header", "footer", "nav", "aside", "form", "figure",
     "ul", "ol", "dl", "table", "blockquote", "details", "dialog", "menu", "select", "button", "title", "svg", "iframe",
-}
+}
 # Elements within a line; they don't part words.
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 # Elements, and words in their class, id or role, that are never part of an article.
 _NEVER = {"head", "title", "nav", "footer", "aside", "form", "menu", "select", "button", "dialog", "svg", "iframe"}
 _NEVER_NAMED = {
@@ -53,7 +53,7 @@ _NEVER_NAMED = {
     "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
     "respond", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
     "widget", "widgets",
-}
+}
 
 
 @dataclass
