@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterable
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ from souk.llm.batches import map_batches
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Space-separated parts whose tokens a worker remembers, some 100 MB at most.
 REMEMBERED_PARTS = 200_000
+# Parts encoded in one call, which bounds what the tokenizer returns at once.
+PARTS_AT_A_TIME = 4_096
 
 
 def _byte_characters() -> list[str]:
@@ -69,9 +73,12 @@ class ByteBpe:
             self.with_offsets = offsets
         run = self.tokenizer.encode_batch if offsets else self.tokenizer.encode_batch_fast
         new = list({part for parts in split for part in parts[1:]} - self.parts.keys())
-        for part, found in zip(new, run([f" {p}" for p in new], add_special_tokens=False), strict=True):
-            alone = part and not part[0].isspace() and not part[-1].isspace()
-            self.parts[part] = (found.ids, found.offsets if offsets else None) if alone else None
+        for start in range(0, len(new), PARTS_AT_A_TIME):
+            some = new[start : start + PARTS_AT_A_TIME]
+            for part, found in zip(some, run([f" {p}" for p in some], add_special_tokens=False), strict=True):
+                alone = part and not part[0].isspace() and not part[-1].isspace()
+                spans = array("i", chain.from_iterable(found.offsets)) if offsets else None
+                self.parts[part] = (array("i", found.ids), spans) if alone else None
         out = []
         for text, parts in zip(texts, split, strict=True):
             rest = [self.parts[part] for part in parts[1:]]
@@ -99,8 +106,8 @@ class _Offsets:
     def __iter__(self):
         yield from self.first
         start = len(self.parts[0])
-        for part, (_, offsets) in zip(self.parts[1:], self.rest, strict=True):
-            for a, b in offsets:
+        for part, (_, spans) in zip(self.parts[1:], self.rest, strict=True):
+            for a, b in zip(spans[::2], spans[1::2], strict=True):
                 yield start + a, start + b
             start += len(part) + 1
 
@@ -131,12 +138,12 @@ def encode_documents(docs: DataFrame, ranks: Broadcast, *keep: str) -> DataFrame
 
     def run(batch: pa.RecordBatch) -> dict:
         found = codec(ranks).encode([text or "" for text in batch["text"].to_pylist()])
-        spans = [list(offsets) for _, offsets in found]
+        spans = [np.fromiter(chain.from_iterable(offsets), np.int32).reshape(-1, 2) for _, offsets in found]
         return {
             **{c: batch[c] for c in keep},
             "ids": pa.array([ids for ids, _ in found], pa.list_(pa.int32())),
-            "starts": pa.array([[a for a, _ in s] for s in spans], pa.list_(pa.int32())),
-            "ends": pa.array([[b for _, b in s] for s in spans], pa.list_(pa.int32())),
+            "starts": pa.array([s[:, 0] for s in spans], pa.list_(pa.int32())),
+            "ends": pa.array([s[:, 1] for s in spans], pa.list_(pa.int32())),
         }
 
     types = dict(docs.dtypes)
