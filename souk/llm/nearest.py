@@ -133,7 +133,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                 for point in part["point"]:
                     near, far = graph.value.search(np.asarray(point))
                     chosen.append(near[far <= ratio * far[0]][:most])
-                part["list"] = chosen
+                part["list"] = pd.Series(chosen, index=part.index, dtype=object)
                 yield part
 
         return run
@@ -161,7 +161,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                 out["point"] += [point] * len(best)
                 out["vec_id"] += vec_id[best].tolist()
                 out["score"] += score[best].tolist()
-        return pd.DataFrame(out)
+        # Arrow takes no lists from an empty column of numbers, which pandas makes of an empty list.
+        return pd.DataFrame(out | {"point": pd.Series(out["point"], dtype=object)})
 
     near = (
         filed.select("list", "part", "point", "ids")

@@ -41,6 +41,14 @@ def test_few_or_no_vectors(spark):
     assert nearest_neighbours(few.limit(0), few).collect() == []
 
 
+def test_lists_that_no_query_reads(spark):
+    far = [(k, [float(k % 2 * 1e6), float(k), 1.0], None) for k in range(1000)]
+    vectors = spark.createDataFrame(far, SCHEMA)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 500")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [498, 502, 496, 504, 494, 506, 492, 508, 490, 510]
+    assert nearest_neighbours(vectors, vectors.limit(0)).collect() == []
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     random = np.random.default_rng(10)
     words = [f"{a}{b}" for a in ("ta", "re", "mi", "so") for b in ("len", "dor", "fis", "gar", "nu", "pol")]
