@@ -19,7 +19,7 @@ from souk.llm.batches import map_batches
 
 # How text is split before merging, as the rank files expect.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Space-separated parts whose tokens a worker remembers, some 100 MB at most.
+# Space-separated parts whose tokens a worker remembers before it starts afresh, some 200 MB with offsets.
 REMEMBERED_PARTS = 200_000
 # Parts encoded in one call, which bounds what the tokenizer returns at once.
 PARTS_AT_A_TIME = 4_096
