@@ -38,14 +38,19 @@ def parse_timestamp(col: Column | str, fmt: str | None = None) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(F.coalesce(parsed, failure))
 
 
+def interval_micros(interval: Column | str) -> Column:
+    """A day-time interval in whole microseconds."""
+    seconds = _col(interval).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(US_PER_SECOND)).cast("bigint")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in microseconds, negative when ``end`` is earlier.
 
     Zone-less times are subtracted as they stand.  ``timestamp_diff`` would read
     them in the session's time zone and lose an hour where clocks are put forward.
     """
-    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)")
-    return (seconds * F.lit(US_PER_SECOND)).cast("bigint")
+    return interval_micros(_col(end) - _col(start))
 
 
 def shift_micros(ts: Column | str, micros: Column | str) -> Column:

@@ -16,16 +16,23 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DayTimeIntervalType
 
+from souk.functions.temporal import interval_micros
+from souk.operators.profile import column_fill
 from souk.operators.rows import dedup_rows
 from souk.plans import items, orders, payments, products, reviews, tables
 from souk.session import fresh_path
-from souk.sources.csv import refuse_input_path
+from souk.sources.csv import read_csv, refuse_input_path, write_csv
 from souk.sources.position import POSITION
-from souk.sources.tables import MARKETPLACE_TABLES, read_table
+from souk.sources.tables import MARKETPLACE_SCHEMAS, MARKETPLACE_TABLES, read_table
+
+# Tables whose text may hold newlines, so that their CSV files are read whole.
+FREE_TEXT_TABLES = ("reviews",)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -54,23 +61,55 @@ def publish(spark: SparkSession, df: DataFrame, out_root: str, name: str) -> str
     return final
 
 
-def cleaning_jobs(spark: SparkSession, root: str) -> dict[str, Callable[[], DataFrame]]:
-    """Cleaned output of each input table, in dependency order."""
-    buyers = read_table(spark, root, "buyers", position=True)
-    clean_buyers = dedup_rows(buyers, position=POSITION)
+def jobs_over(read: Callable[..., DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """Cleaned output of each input table, in dependency order.
+
+    ``read(name)`` gives a raw table and ``read(name, position=True)`` adds the
+    input position of its rows.
+    """
+    clean_buyers = dedup_rows(read("buyers", position=True), position=POSITION)
     return {
         "buyers": lambda: clean_buyers.drop(POSITION),
-        "purchases": lambda: orders.clean_orders(read_table(spark, root, "purchases"), clean_buyers),
-        "order_lines": lambda: items.clean_order_items(read_table(spark, root, "order_lines")),
-        "payments": lambda: payments.clean_payments(read_table(spark, root, "payments", position=True)),
-        "products": lambda: products.clean_products(read_table(spark, root, "products")),
-        "reviews": lambda: reviews.clean_reviews(read_table(spark, root, "reviews", position=True)),
-        "geo_points": lambda: tables.clean_geolocation(read_table(spark, root, "geo_points")),
-        "merchants": lambda: tables.clean_sellers(read_table(spark, root, "merchants")),
-        "category_translation": lambda: tables.clean_category_names(read_table(spark, root, "category_translation")),
+        "purchases": lambda: orders.clean_orders(read("purchases"), clean_buyers),
+        "order_lines": lambda: items.clean_order_items(read("order_lines")),
+        "payments": lambda: payments.clean_payments(read("payments", position=True)),
+        "products": lambda: products.clean_products(read("products")),
+        "reviews": lambda: reviews.clean_reviews(read("reviews", position=True)),
+        "geo_points": lambda: tables.clean_geolocation(read("geo_points")),
+        "merchants": lambda: tables.clean_sellers(read("merchants")),
+        "category_translation": lambda: tables.clean_category_names(read("category_translation")),
     }
 
 
+def cleaning_jobs(spark: SparkSession, root: str) -> dict[str, Callable[[], DataFrame]]:
+    """The cleaning jobs over the Parquet tables under ``root``."""
+    return jobs_over(partial(read_table, spark, root))
+
+
+def clean_csv_exports(spark: SparkSession, csv_root: str, out_root: str) -> DataFrame:
+    """Clean ``<csv_root>/<table>`` to ``<out_root>/<table>``, both headed CSV, and profile what was written.
+
+    Durations are written as whole microseconds.  The profile reads the new
+    files back: per table and column its rows, values and distinct values.
+    """
+
+    def read(name: str, position: bool = False) -> DataFrame:
+        types = dict(MARKETPLACE_SCHEMAS[name])
+        return read_csv(spark, f"{csv_root}/{name}", types, multiline=name in FREE_TEXT_TABLES, position=position)
+
+    profiles = []
+    for name, job in jobs_over(read).items():
+        cleaned = job()
+        durations = [f.name for f in cleaned.schema if isinstance(f.dataType, DayTimeIntervalType)]
+        cleaned = cleaned.withColumns({c: interval_micros(c) for c in durations})
+        write_csv(cleaned, f"{out_root}/{name}")
+        written = read_csv(
+            spark, f"{out_root}/{name}", cleaned.schema, multiline=name in FREE_TEXT_TABLES, missing=()
+        )
+        profiles.append(column_fill(written).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def clean_all_tables(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Clean and publish the nine tables; return rows read and written per table."""
     published = {name: publish(spark, job(), out_root, name) for name, job in cleaning_jobs(spark, root).items()}

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from souk.functions.numeric import DECIMAL_TEXT, INTEGER_TEXT
 from souk.sources.position import POSITION, ROW_LABEL
 
 # Text that spreadsheet tools and pandas read as a missing value: the empty
@@ -137,6 +138,31 @@ def read_csv(
     return _with_csv_position(raw.select(*cols, "_file", "_block", "_id"))
 
 
+def narrowest_types(df: DataFrame) -> dict[str, str]:
+    """The narrowest of bigint, double and string that every value of each text column fits.
+
+    Values count in full and a NULL fits any type.  One aggregate over all
+    rows; only its single row comes back.
+    """
+    value = {c: F.col(f"`{c}`") for c in df.columns}
+    misfits = df.agg(
+        *[F.count_if(~(v.rlike(INTEGER_TEXT) & (v.isNull() | v.try_cast("bigint").isNotNull()))) for v in value.values()],
+        *[F.count_if(~v.rlike(DECIMAL_TEXT)) for v in value.values()],
+    ).first()
+    pairs = zip(misfits[: len(df.columns)], misfits[len(df.columns) :], strict=True)
+    return {c: "double" if i and not d else "string" if i else "bigint" for c, (i, d) in zip(df.columns, pairs, strict=True)}
+
+
+def read_csv_inferred(spark: SparkSession, path: str | list[str], multiline: bool = False) -> DataFrame:
+    """Read headed CSV whose columns nobody declared.
+
+    Each column gets the narrowest type that all its values fit, however late
+    in the file they stand; this takes one pass over the data before the read.
+    """
+    text = read_csv(spark, path, multiline=multiline)
+    return read_csv(spark, path, narrowest_types(text), multiline=multiline)
+
+
 def _with_csv_position(df: DataFrame) -> DataFrame:
     """Turn (file, split start, increasing id) into ``_position`` = (file, row).
 
