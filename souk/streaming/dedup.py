@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 _SEEN_SCHEMA = "seen boolean"
@@ -28,14 +29,15 @@ def distinct_rows(stream: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 def _first_arrival(order_col: str, out_cols: list[str]):
     def emit_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.loc[[rows[order_col].idxmin()], out_cols]
-        state.update((True,))
-        yield first
+        first = None
+        for rows in batches:  # one row is held at a time, however many a key has
+            if not state.exists:
+                earliest = rows.loc[[rows[order_col].idxmin()]]
+                if first is None or earliest[order_col].iat[0] < first[order_col].iat[0]:
+                    first = earliest
+        if first is not None:
+            state.update((True,))
+            yield first[out_cols]
 
     return emit_first
 
@@ -43,14 +45,15 @@ def _first_arrival(order_col: str, out_cols: list[str]):
 def first_per_key(stream: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """The first row to arrive per key, whole, without ``order_col``.
 
-    A stateful operator keyed by ``keys``: for a key already in the state every
-    row is dropped; otherwise the row with the smallest ``order_col`` in the
-    micro-batch is emitted and the key is recorded.  The state is one boolean
-    per key and is kept in the checkpoint.
+    A stateful operator: for a key already in the state every row is dropped;
+    otherwise the row with the smallest ``order_col`` in the micro-batch is
+    emitted and the key is recorded.  The state is a digest of the key, which
+    tells NULL from empty text, and one boolean; it is kept in the checkpoint.
     """
     out_cols = [c for c in stream.columns if c != order_col]
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema.fields if f.name != order_col)
-    return stream.groupBy(*keys).applyInPandasWithState(
+    digest = F.sha2(F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}), 256)
+    return stream.withColumn("_key", digest).groupBy("_key").applyInPandasWithState(
         _first_arrival(order_col, out_cols),
         outputStructType=out_schema,
         stateStructType=_SEEN_SCHEMA,
