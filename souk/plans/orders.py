@@ -376,11 +376,6 @@ def clean_orders_job(spark: SparkSession, root: str) -> DataFrame:
     return clean_orders(_purchases(spark, root), _buyers(spark, root))
 
 
-def clean_orders_from_clean_buyers(spark: SparkSession, purchases: DataFrame, clean_buyers: DataFrame) -> DataFrame:
-    """Repaired orders when buyers were cleaned first (``clean_buyers`` keeps positions)."""
-    return clean_orders(purchases, clean_buyers)
-
-
 def fill_sentinel_job(spark: SparkSession, root: str) -> DataFrame:
     return fill_time_placeholder(clean_orders_job(spark, root))
 
@@ -456,8 +451,6 @@ def orders_without_customer_job(spark: SparkSession, root: str) -> DataFrame:
     return orders_without_customer(_purchases(spark, root), read_table(spark, root, "buyers"))
 
 
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw tables as views) stating what the
 # order-independent queries above return; the tests compare both.
