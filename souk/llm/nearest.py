@@ -19,7 +19,8 @@ MOST_LISTS = 50_000
 SAMPLE_PER_LIST = 40
 # A vector near a border is also filed under other lists whose centroid is at most this many times as far as the nearest.
 BORDER_RATIO, MOST_COPIES = 1.1, 4
-# A query reads the lists whose centroid is at most this many times as far as the nearest one.
+# A query reads the nearest lists that together hold enough vectors, and those whose centroid is at most this many
+# times as far as the last of them.
 SEARCH_RATIO = 1.6
 # Links of a centroid in the graph, and how many centroids a search keeps in view.
 LINKS, BEAM = 16, 128
@@ -74,6 +75,20 @@ class CentroidGraph:
             seen[new] = True
             ids, far = np.concatenate([ids, new]), np.concatenate([far, away(new)])
 
+    def lists_holding(self, query: np.ndarray, least: int, held: np.ndarray) -> np.ndarray:
+        """Lists to read for a vector: the nearest that hold ``least`` ids, then all within ``SEARCH_RATIO``.
+
+        The ratio counts from the last list that it took: a lone vector or a small
+        group can have a centroid of its own, whose distance says nothing about the others.
+        """
+        near, far = self.search(query)
+        if held[near].sum() < least:
+            far = _distances(query[None], self.centroids)[0]
+            near = np.argsort(far, kind="stable")
+            far = far[near]
+        last = min(int(np.searchsorted(held[near].cumsum(), least)), len(near) - 1)
+        return near[far <= SEARCH_RATIO * far[last]]
+
 
 def balanced_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray:
     """Centroids by k-means in which a list that is too long looks farther away, so that lists stay alike in size."""
@@ -105,7 +120,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     Centroids are fitted to a sample, and every vector is filed. Equal vectors are
     filed once, with their ``k + 1`` smallest ids: by the rule for ties no query can
-    find another of them. Queries with equal vectors are searched once.
+    find another of them. Queries with equal vectors are searched once, in as many
+    lists as it takes to find ``k`` others, so a query gets fewer only if there are no more.
     """
     valid = _valid(vectors)
     ids = F.row_number().over(Window.partitionBy("point").orderBy("vec_id"))
@@ -126,26 +142,37 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     sample = np.stack(sample.sort_values("ids", key=lambda s: s.map(lambda ids: ids[0]))["point"])
     graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.build(balanced_centroids(sample, lists)))
 
-    def lists_within(ratio: float, most: int):
+    def with_lists(choose):
         def run(parts):
             for part in parts:
-                chosen = []
-                for point in part["point"]:
-                    near, far = graph.value.search(np.asarray(point))
-                    chosen.append(near[far <= ratio * far[0]][:most])
+                chosen = [choose(np.asarray(point)) for point in part["point"]]
                 part["list"] = pd.Series(chosen, index=part.index, dtype=object)
                 yield part
 
         return run
 
+    def lists_to_file(point: np.ndarray) -> np.ndarray:
+        near, far = graph.value.search(point)
+        return near[far <= BORDER_RATIO * far[0]][:MOST_COPIES]
+
     filed = filed.select("point", "ids").mapInPandas(
-        lists_within(BORDER_RATIO, MOST_COPIES), "point array<double>, ids array<long>, list array<long>"
+        with_lists(lists_to_file), "point array<double>, ids array<long>, list array<long>"
     )
     part = F.pmod(F.xxhash64("point"), F.greatest(F.lit(1), F.ceil(F.col("size") / BLOCK)))
-    filed = written(filed.withColumn("list", F.explode("list")), "lists")
-    sizes = written(filed.groupBy("list").agg(F.count("*").alias("size")), "sizes")
+    filed = written(filed.select("point", "ids", F.posexplode("list").alias("copy", "list")), "lists")
+    # Ids count only in the first list of their vector, so that those of several lists can be added up.
+    own = F.sum(F.when(F.col("copy") == 0, F.size("ids")).otherwise(0)).alias("own")
+    sizes = written(filed.groupBy("list").agg(F.count("*").alias("size"), own), "sizes")
+    held = np.zeros(len(graph.value.centroids), np.int64)
+    for row in sizes.select("list", "own").toLocalIterator():
+        held[row.list] = row.own
+    held = vectors.sparkSession.sparkContext.broadcast(held)
     filed = filed.join(sizes, "list").withColumn("part", part)
-    wanted = asked.select("point").distinct().mapInPandas(lists_within(SEARCH_RATIO, BEAM), "point array<double>, list array<long>")
+
+    def lists_to_read(point: np.ndarray) -> np.ndarray:
+        return graph.value.lists_holding(point, k + 1, held.value)
+
+    wanted = asked.select("point").distinct().mapInPandas(with_lists(lists_to_read), "point array<double>, list array<long>")
     wanted = wanted.withColumn("list", F.explode("list")).join(sizes, "list")
     wanted = wanted.withColumn("part", F.explode(F.expr(f"sequence(0L, greatest(1L, ceil(size / {BLOCK})) - 1)")))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from souk.llm.nearest import nearest_neighbours
@@ -49,6 +50,21 @@ def test_lists_that_no_query_reads(spark):
     assert nearest_neighbours(vectors, vectors.limit(0)).collect() == []
 
 
+def test_lone_vectors_and_small_groups_find_all_their_neighbours(spark):
+    random = np.random.default_rng(11)
+    points = random.normal(size=(3000, 8))
+    lone, group = range(0, 3000, 150), range(1, 3000, 600)
+    points[list(lone)] *= 1000  # each far from everything, so some are drawn as centroids
+    points[list(group)] = 500 + random.normal(size=(len(group), 8)) / 1000
+    vectors = spark.createDataFrame([(k, p.tolist(), None) for k, p in enumerate(points)], SCHEMA)
+    asked = {*lone, *group}
+    found: dict = {}
+    for r in nearest_neighbours(vectors, vectors.where(F.col("vec_id").isin(asked))).collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert {query: len(set(got)) for query, got in found.items()} == dict.fromkeys(asked, 10)
+    assert all({*group} - {query} <= {*found[query]} for query in group)
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     random = np.random.default_rng(10)
     words = [f"{a}{b}" for a in ("ta", "re", "mi", "so") for b in ("len", "dor", "fis", "gar", "nu", "pol")]
