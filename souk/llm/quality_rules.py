@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,11 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.llm.batches import hash_share, map_batches
+from souk.llm.batches import hash_share, map_batches, written
 from souk.llm.line_counts import DIGIT, LOWER, OTHER, SPACE, SYMBOL, UPPER, LineCounts, count_lines
 
 # About so many labelled documents are read to fit the line model.
 TRAINING_DOCS = 4_000
+# Longer documents are learned from in stretches of so many lines. The first stretch of every document is used, and
+# further ones as long as there are no more than TRAINING_LINES lines in all.
+STRETCH = 250
+TRAINING_LINES = TRAINING_DOCS * STRETCH
 # A document stays if at least this share of its characters is in content lines.
 CONTENT_SHARE = 0.5
 MIN_WORDS = 50
@@ -62,57 +67,72 @@ def fit_line_model(docs: DataFrame, labels: DataFrame) -> LineModel | None:
     Every line of a good document counts as content and of a bad one as
     boilerplate; the model finds what tells them apart. Of more than
     ``TRAINING_DOCS`` labelled documents about that many are used, chosen by a
-    hash. Without documents of both kinds there is no model.
+    hash. Very long documents add at most about ``TRAINING_LINES`` lines in all, so
+    that the sample fits in memory. Without documents of both kinds there is no model.
     """
     labels = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = labels.where(hash_share(TRAINING_DOCS / max(labels.count(), 1), "doc_id"))
 
-    def features(batch: pa.RecordBatch) -> dict:
-        rows = [line_features(count_lines(text)) for text in batch["text"].to_pylist()]
-        return {
-            "doc_id": batch["doc_id"],
-            "quality": batch["quality"].cast(pa.int32()),
-            "lines": pa.array([r.ravel() for r in rows], pa.list_(pa.float64())),
-        }
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, quality, text in zip(*(batch[c] for c in ("doc_id", "quality", "text")), strict=True):
+                lines = line_features(count_lines(text.as_py()))[:TRAINING_LINES]
+                parts = [lines[k : k + STRETCH] for k in range(0, len(lines), STRETCH)]
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": pa.array([doc_id.as_py()] * len(parts), pa.int64()),
+                        "quality": pa.array([quality.as_py()] * len(parts), pa.int32()),
+                        "part": pa.array(range(len(parts)), pa.int32()),
+                        "size": pa.array(map(len, parts), pa.int32()),
+                        "lines": pa.array([p.ravel() for p in parts], pa.list_(pa.float64())),
+                    }
+                )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id")
-    rows = map_batches(texts, features, "doc_id long, quality int, lines array<double>").toPandas()
+    rows = texts.select("doc_id", "quality", "text").mapInArrow(stretches, "doc_id long, quality int, part int, size int, lines array<double>")
+    rows = written(rows, "lines")
+    sizes = [r.size for r in rows.groupBy("part").agg(F.sum("size").alias("size")).orderBy("part").select("size").collect()]
+    parts = max(1, int(np.searchsorted(np.cumsum(sizes), TRAINING_LINES, side="right")))
+    rows = rows.where(F.col("part") < parts).toPandas()
     if rows["quality"].nunique() < 2:
         return None
-    rows["size"] = rows["lines"].map(len)
-    rows = rows.sort_values(["size", "doc_id"], ascending=[False, True])
+    rows = rows.sort_values(["size", "doc_id", "part"], ascending=[False, True, True])
     width = line_features(count_lines("")).shape[1]
     return _fit([np.reshape(lines, (-1, width)) for lines in rows["lines"]], rows["quality"].to_numpy())
 
 
 def _fit(docs: list[np.ndarray], quality: np.ndarray, steps: int = 120) -> LineModel:
-    """Raise the likelihood of all label sequences, longest document first in ``docs``."""
+    """Raise the likelihood of all label sequences, longest first in ``docs``.
+
+    Lines are held without padding: the first line of every sequence, then every second line, and so on.
+    """
     size = np.array([len(d) for d in docs])
-    flat, label = np.concatenate(docs), np.repeat(quality, size).astype(float)
-    doc, line = np.repeat(np.arange(len(docs)), size), np.concatenate([np.arange(n) for n in size])
+    order = np.argsort(np.concatenate([np.arange(n) for n in size]), kind="stable")
+    flat, label = np.concatenate(docs)[order], np.repeat(quality, size).astype(float)[order]
     true_moves = np.diag([(size - 1)[quality == 0].sum(), (size - 1)[quality == 1].sum()]).astype(float)
     alive = [int((size > t).sum()) for t in range(size[0])]
+    at = [slice(end - n, end) for n, end in zip(alive, np.cumsum(alive).tolist(), strict=True)]
     theta = np.zeros(flat.shape[1] + 4)
     # Steps between labels are held back: whole documents have one label, but lines must speak for themselves.
     decay = np.concatenate([np.full(flat.shape[1], 1e-4), np.full(4, 0.05)])
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         moves = np.exp(theta[-4:].reshape(2, 2))
-        score = np.ones((size[0], len(docs), 2))
-        score[line, doc, 1] = np.exp(np.clip(flat @ theta[:-4], -30, 30))
-        ahead, back = score / score.sum(axis=2, keepdims=True), np.ones_like(score)
+        score = np.ones((len(flat), 2))
+        score[:, 1] = np.exp(np.clip(flat @ theta[:-4], -30, 30))
+        ahead, back = score / score.sum(axis=1, keepdims=True), np.ones_like(score)
         for t in range(1, size[0]):
-            ahead[t, : alive[t]] = (ahead[t - 1, : alive[t]] @ moves) * score[t, : alive[t]]
-            ahead[t, : alive[t]] /= ahead[t, : alive[t]].sum(axis=1, keepdims=True)
+            now = (ahead[at[t - 1]][: alive[t]] @ moves) * score[at[t]]
+            ahead[at[t]] = now / now.sum(axis=1, keepdims=True)
         expected = np.zeros((2, 2))
         for t in range(size[0] - 1, 0, -1):
-            now = score[t, : alive[t]] * back[t, : alive[t]]
-            both = ahead[t - 1, : alive[t], :, None] * moves * now[:, None, :]
+            now = score[at[t]] * back[at[t]]
+            both = ahead[at[t - 1]][: alive[t], :, None] * moves * now[:, None, :]
             expected += (both / both.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-            back[t - 1, : alive[t]] = now @ moves.T
-            back[t - 1, : alive[t]] /= back[t - 1, : alive[t]].sum(axis=1, keepdims=True)
+            before = now @ moves.T
+            back[at[t - 1]][: alive[t]] = before / before.sum(axis=1, keepdims=True)
         content = ahead * back
-        content = (content[:, :, 1] / content.sum(axis=2))[line, doc]
+        content = content[:, 1] / content.sum(axis=1)
         slope = np.concatenate([flat.T @ (label - content), (true_moves - expected).ravel()]) / len(flat) - decay * theta
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         theta += 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)

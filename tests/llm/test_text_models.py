@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from souk.llm import quality_rules
 from souk.llm.language import identify_languages, learn_profiles
 from souk.llm.line_counts import count_lines
 from souk.llm.quality_model import fit_quality_model, score_documents, with_statistics
@@ -80,6 +81,20 @@ def test_junk_lines_are_rejected(spark):
     assert {r.doc_id for r in kept.collect()} == {k for k, r in judged.items() if r.kept}
 
 
+def test_very_long_documents_fit_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "TRAINING_LINES", 2000)
+    docs, labels, good = _labelled(spark)
+    line = _junk(random.Random(5)) + "\n"
+    long = spark.createDataFrame([(1000, line * 30_000, "en", "x", "x")], SCHEMA)
+    sizes = []
+    fit = quality_rules._fit
+    monkeypatch.setattr(quality_rules, "_fit", lambda lines, quality: sizes.extend(map(len, lines)) or fit(lines, quality))
+    model = fit_line_model(docs.union(long), labels.union(spark.createDataFrame([(1000, 0)], labels.schema)))
+    assert len(sizes) > len(good) and sum(sizes) <= 2000 and max(sizes) == quality_rules.STRETCH
+    judged = {r.doc_id: r.content_share for r in judge_documents(docs, model).collect()}
+    assert all((judged[k] > 0.5) == g for k, g in enumerate(good))
+
+
 def test_no_labels_keep_all_that_pass_the_counts(spark):
     docs, labels, _ = _labelled(spark, 6)
     assert fit_line_model(docs, labels.limit(0)) is None
