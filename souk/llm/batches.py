@@ -36,9 +36,9 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def hash_share(share: float, *columns: str) -> Column:
+def hash_share(share: float | Column, *columns: str) -> Column:
     """True for about ``share`` of all rows, chosen by a hash of ``columns``, alike on every run."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1_000_003)) < int(min(1.0, share) * 1_000_003)
+    return F.pmod(F.xxhash64(*columns), F.lit(1_000_003)) < F.floor(F.least(F.lit(1.0), F.lit(share)) * 1_000_003)
 
 
 def written(df: DataFrame, label: str) -> DataFrame:

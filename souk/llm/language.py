@@ -14,7 +14,7 @@ from souk.llm.batches import hash_share, map_batches
 
 # N-grams kept in each profile, most frequent first.
 PROFILE_SIZE = 400
-# About so many labelled documents are read to learn all profiles.
+# About so many labelled documents are read to learn the profile of a language.
 TRAINING_DOCS = 20_000
 UNKNOWN = "und"
 
@@ -49,12 +49,13 @@ def frequent_ngrams(text: str | None, size: int | None = None) -> tuple[np.ndarr
 def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
     """The most frequent n-grams of each language in ``lang``, from documents with a label.
 
-    Of more than ``TRAINING_DOCS`` documents about that many are used, chosen by
-    a hash of their text. The driver gets ``PROFILE_SIZE`` n-grams per language.
+    Of a language with more than ``TRAINING_DOCS`` documents about that many are
+    used, chosen by a hash of their text; rarer ones are read whole, however large
+    the table. The driver gets ``PROFILE_SIZE`` n-grams per language.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    total = labelled.select("lang").count()
-    chosen = labelled.where(hash_share(TRAINING_DOCS / max(total, 1), "text"))
+    totals = labelled.groupBy("lang").agg(F.count("*").alias("total"))
+    chosen = labelled.join(F.broadcast(totals), "lang").where(hash_share(TRAINING_DOCS / F.col("total"), "text"))
 
     def count(batch: pa.RecordBatch) -> dict:
         found: dict[str, list] = {}

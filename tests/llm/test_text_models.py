@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from souk.llm import quality_rules
+from souk.llm import language, quality_rules
 from souk.llm.language import identify_languages, learn_profiles
 from souk.llm.line_counts import count_lines
 from souk.llm.quality_model import fit_quality_model, score_documents, with_statistics
@@ -41,6 +41,16 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, learn_profiles(docs.limit(0)), "doc_id").collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_beside_common_ones(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCS", 20)
+    pick = random.Random(4)
+    rows = [(k, _prose(pick, "en"), "en", None, None) for k in range(3000)]
+    rows += [(k, _prose(pick, "de"), "de", None, None) for k in range(3000, 3003)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = identify_languages(docs.where("doc_id >= 2990"), learn_profiles(docs), "doc_id").collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {k: "en" if k < 3000 else "de" for k in range(2990, 3003)}
+
+
 def _repeated(words: list[str]) -> int:
     runs = Counter(zip(words, words[1:], words[2:]))
     inside = {k + d for k in range(len(words) - 2) for d in range(3) if runs[tuple(words[k : k + 3])] > 1}
