@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,12 @@ from souk.llm.batches import written
 
 # A line that only says who wrote what follows.
 ATTRIBUTION = r"(?m)^[^>\n]{0,200} wrote:[ \t]*\n(?=>)"
+# The same within quotes, whose marks have no spaces.
+QUOTED_ATTRIBUTION = r"(?m)^(>*+)[^>\n]{0,200} wrote:[ \t]*\n(?=\1>)"
+# Neighbouring lines with equally many quote marks.
+PASSAGE = r"(?m)^(>*+).*+(?:\n\1(?!>).*+)*+"
+# A shorter piece that several different messages hold, such as a greeting, doesn't tell which one is quoted.
+TELLING_LENGTH = 40
 
 
 def own_text(text: Column) -> Column:
@@ -28,11 +36,30 @@ def _passage_hash(text: Column) -> Column:
     return F.when(F.trim(plain) != "", F.sha2(F.trim(plain), 256))
 
 
+def _pieces(text: Column) -> Column:
+    """``level, hash, length`` of each passage of a message, its paragraphs and its lines; level 0 is its own text."""
+    marked = F.regexp_replace(F.regexp_replace(text, r"(?m)(?:^|\G)> ?", ">"), QUOTED_ATTRIBUTION, "")
+
+    def parts(passage: Column) -> Column:
+        body = F.regexp_replace(passage, "(?m)^>+", "")
+        cut = F.flatten(F.transform(F.array(body), lambda b: F.concat(F.array(b), F.split(b, r"\n\s*\n"), F.split(b, "\n"))))
+        plain = F.transform(cut, lambda c: F.trim(F.regexp_replace(F.lower(c), r"\s+", " ")))
+        level = F.length(F.regexp_extract(passage, "^>*", 0)).alias("level")
+        return F.transform(
+            F.array_distinct(F.filter(plain, lambda c: c != "")),
+            lambda c: F.struct(level, F.xxhash64(c).alias("hash"), F.length(c).alias("length")),
+        )
+
+    return F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(marked, F.lit(PASSAGE), F.lit(0)), parts)))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Reply links and conversations of ``messages`` (``message_id, sent, author, text``).
 
     A reply is linked to the message that it quotes: first by the whole quoted
-    passage with what that quotes in turn, else by its outermost level alone.
+    passage with what that quotes in turn, else by its outermost level alone, else
+    by the passages, paragraphs and lines that it quotes: the longest one of the
+    outermost level that is known, first among those that only one text holds.
     Of equal originals the earliest counts, ties by smaller ``message_id``, and
     it must be sent before the reply. So each hash has one original, however
     common its text, and links form no circle.
@@ -59,6 +86,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
             _passage_hash(own_text(text)).alias("own"),
             _passage_hash(quoted).alias("quotes_whole"),
             _passage_hash(own_text(quoted)).alias("quotes_own"),
+            _pieces(text).alias("pieces"),
         ),
         "messages",
     )
@@ -89,7 +117,27 @@ def _quoted_originals(parsed: DataFrame) -> DataFrame:
 
     originals = passages("whole", "own").groupBy("choice", "hash").agg(F.min(F.struct("sent", "message_id")).alias("first"))
     found = passages("quotes_whole", "quotes_own").join(originals, ["choice", "hash"]).where("first.sent < sent")
-    return found.groupBy("message_id").agg(F.min_by("first.message_id", "choice").alias("parent_id"))
+    found = written(found.groupBy("message_id").agg(F.min_by("first.message_id", "choice").alias("parent_id")), "quoted")
+    return found.union(_partly_quoted(parsed.join(found, "message_id", "left_anti"), parsed))
+
+
+def _partly_quoted(replies: DataFrame, parsed: DataFrame) -> DataFrame:
+    """``message_id`` and ``parent_id`` of the ``replies`` that quote a piece of an earlier message."""
+
+    def pieces(rows: DataFrame, chosen: Callable[[Column], Column], *columns: str | Column) -> DataFrame:
+        return rows.where("sent IS NOT NULL").select("message_id", "sent", *columns, F.inline(F.filter("pieces", chosen)))
+
+    text = F.xxhash64("own")
+    originals = (
+        pieces(parsed, lambda p: p["level"] == 0, text.alias("own"))
+        .groupBy("hash", "length")
+        .agg(F.min(F.struct("sent", "message_id")).alias("first"), (F.min("own") == F.max("own")).alias("single"))
+        .where(F.col("single") | (F.col("length") >= TELLING_LENGTH))
+    )
+    quoted = pieces(replies, lambda p: p["level"] > 0).withColumnRenamed("sent", "replied")
+    found = quoted.join(originals, ["hash", "length"]).where("first.sent < replied")
+    best = F.struct(-F.col("level"), "single", "length", "first")
+    return found.groupBy("message_id").agg(F.max_by("first.message_id", best).alias("parent_id"))
 
 
 def _thread_starts(links: DataFrame) -> DataFrame:

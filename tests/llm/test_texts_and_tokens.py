@@ -127,6 +127,32 @@ def test_conversations_from_quotes(spark):
     assert link_quotations(messages.limit(0)).collect() == []
 
 
+def test_conversations_from_partial_quotes(spark):
+    # Messages made up for this test.
+    rows = [
+        ("a", 1, "Ann", "Hello all,\n\nthe hall is free\non Monday.\n\nWho brings the chairs?\nWho cooks?\n\nBye"),
+        ("b", 2, "Ben", "Hello all,\n\nI have a van.\n\nBye"),
+        ("c", 3, "Eve", "Ann wrote:\n> the hall is free on\n> Monday.\nGood."),
+        ("d", 4, "Dan", "> Who brings the chairs?\nI do.\n> Who cooks?\nNot me."),
+        ("e", 5, "Eve", "> I have a van.\nGreat.\n\n> Who cooks?\nBen does."),
+        ("f", 6, "Ann", "> > Who cooks?\n> Not me.\nPity."),
+        ("g", 7, "Ann", "> Hello all,\n> words of a lost message\n> Bye\nWhat?"),
+        ("h", 8, "Dan", "> lost\n> > I have a van.\nWhich?"),
+    ]
+    messages = spark.createDataFrame(rows, "message_id string, sent long, author string, text string")
+    found = {r.message_id: (r.thread_id, r.parent_id) for r in link_quotations(messages).collect()}
+    assert found == {
+        "a": ("a", None),
+        "b": ("b", None),
+        "c": ("a", "a"),
+        "d": ("a", "a"),
+        "e": ("b", "b"),
+        "f": ("a", "d"),
+        "g": ("g", None),
+        "h": ("b", "b"),
+    }
+
+
 def _targets(sizes: dict, share: float = 1.5) -> dict:
     """Shares by weight, with what is above twice a source's size dealt out again."""
     weight = {s: (3, 1, 2)[k % 3] for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
