@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from souk.llm.batches import held_out, written
 from souk.llm.byte_bpe import rank_table, token_digests
+from souk.llm.filter_audit import count_failures, filter_interactions
 from souk.llm.language import identify_languages, learn_profiles
 from souk.llm.mixing import mix_sources
 from souk.llm.near_duplicates import near_duplicates
 from souk.llm.nearest import nearest_neighbours
 from souk.llm.page_text import page_texts, wrappers
+from souk.llm.phrases import mine_phrases
 from souk.llm.quality_model import fit_quality_model, score_documents, with_statistics
 from souk.llm.quality_rules import fit_line_model, judge_documents
 from souk.llm.secrets import FORMS, MODEL, fit_network, labelled_findings, scan_documents
+from souk.llm.token_files import read_token_files, write_token_files
+from souk.session import fresh_path
 
 
 def corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -96,3 +100,23 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     pages = corpus(spark, root, "pages")
     texts = page_texts(pages, written(wrappers(pages), "wrappers"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove at each step of each of their orders."""
+    return filter_interactions(count_failures(corpus(spark, root, "documents"), corpus(spark, root, "labels")), "ABCDE")
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place, length and checksum in files of token ids, as read back from them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as source:
+        tokenizer = spark.sparkContext.broadcast(source.read())
+    folder = fresh_path(spark, "token-files")
+    write_token_files(corpus(spark, root, "documents"), folder, tokenizer, end_id=2)
+    length = (F.octet_length("ids") / 4).cast("long")
+    return read_token_files(spark, folder).select("doc_id", "start", length.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The best phrases of each language."""
+    return mine_phrases(corpus(spark, root, "documents"))
