@@ -15,6 +15,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +29,18 @@ from souk.llm.id_coder import BLOCK_IDS, compress, decompress
 
 MAGIC = b"TOKENIDS"
 HEADER = struct.Struct("<5I")
-# Parts of texts whose ids a worker remembers before it starts afresh, some 150 MB.
-REMEMBERED_PARTS = 600_000
+# Parts of texts whose ids a worker remembers, some 150 MB. Beyond that it keeps the first half, in which frequent ones are.
+REMEMBERED_PARTS = 800_000
 # Parts encoded in one call, and texts joined before they are written.
-PARTS_AT_A_TIME, TEXTS_AT_A_TIME = 4_096, 128
+PARTS_AT_A_TIME, TEXTS_AT_A_TIME = 4_096, 256
 # Bytes of ids returned at a time when files are read.
 BYTES_AT_A_TIME = 8 << 20
 # A NULL doc_id as it stands in a file.
 NO_ID = -(2**63)
 
-# A single space between visible characters always starts a token.
+# White space on both sides of a space belongs together; any other space starts a token.
+_RUN = re.compile(r"\s \s")
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-_LOOSE = re.compile(r"^\s|\s$|\s\s")
 
 
 class IdEncoder:
@@ -50,6 +51,10 @@ class IdEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # in a text they are ordinary characters
         self.known: dict[str, bytes] = {}
+        self.edged: set[str] = set()  # parts that are empty, start with white space or hold a space
+        space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        self.starts = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.starts[[number for token, number in self.tokenizer.get_vocab().items() if token.startswith(space)]] = True
 
     def _encode(self, parts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(parts), PARTS_AT_A_TIME):
@@ -57,14 +62,42 @@ class IdEncoder:
                 yield np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_BETWEEN.split(text) if _LOOSE.search(text) else text.split(" ") for text in texts]
+        split = [text.split(" ") for text in texts]
         if len(self.known) > REMEMBERED_PARTS:
-            self.known.clear()
-        new = list({part for parts in split for part in parts[1:]} - self.known.keys())
-        self.known.update(zip(new, self._encode([f" {part}" for part in new]), strict=True))
+            self.known = dict(islice(self.known.items(), REMEMBERED_PARTS // 2))
+        self._learn(split)
+        for k, parts in enumerate(split):
+            if not self.edged.isdisjoint(parts) and _RUN.search(texts[k]):
+                split[k] = _BETWEEN.split(texts[k])
+                self._learn([split[k]])
         firsts = self._encode([parts[0] for parts in split])
         return [b"".join([first, *map(self.known.__getitem__, parts[1:])]) for first, parts in zip(firsts, split, strict=True)]
 
+    def _learn(self, split: list[list[str]]) -> None:
+        new = set(chain.from_iterable(parts[1:] for parts in split)).difference(self.known)
+        edged = [part for part in new if not part or part[0].isspace() or " " in part]
+        self.edged.update(edged)
+        self.known.update(zip(edged, self._encode([f" {part}" for part in edged]), strict=True))
+        plain = list(new.difference(edged))
+        for start in range(0, len(plain), PARTS_AT_A_TIME):
+            # Encoded as one text; only the first token of a part has a space.
+            some = plain[start : start + PARTS_AT_A_TIME]
+            (ids,) = self._encode([" " + " ".join(some)])
+            first = 4 * np.flatnonzero(self.starts[np.frombuffer(ids, "<u4")])
+            ends = [*first[1:].tolist(), len(ids)]
+            self.known.update((part, ids[a:b]) for part, a, b in zip(some, first.tolist(), ends, strict=True))
+
+
+_encoders: dict[int, IdEncoder] = {}
+
+
+def encoder_for(tokenizer: Broadcast) -> IdEncoder:
+    """The encoder for a tokenizer, built once in each Python worker."""
+    key = hash(tokenizer.value)
+    if key not in _encoders:
+        _encoders[key] = IdEncoder(tokenizer.value)
+    return _encoders[key]
+
 
 def _open(path: str, how: str):
     """A file of the shared folder, which can lie on any file system that Arrow knows."""
@@ -131,7 +164,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: Broadcast, end_id
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = IdEncoder(tokenizer.value), TaskContext.get().partitionId()
+        encoder, part = encoder_for(tokenizer), TaskContext.get().partitionId()
         path, writer, rows = f"{folder}/{part:06d}-{uuid.uuid4().hex[:12]}.ids", None, 0
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_A_TIME):

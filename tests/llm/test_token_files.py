@@ -55,7 +55,9 @@ def test_a_damaged_block_is_noticed():
 def test_parts_encode_like_whole_texts():
     plain = Tokenizer.from_str(tokenizer_json())
     plain.encode_special_tokens = True
-    texts = [text or "" for text in TEXTS]
+    random = np.random.default_rng(3)
+    pieces = [" ", " ", " ", "\n", "\t", "\x1c", "\u00a0", "a", "'s", "é", "1", "."]
+    texts = [text or "" for text in TEXTS] + ["".join(random.choice(pieces, 12)) for _ in range(3000)]
     for text, ids in zip(texts, IdEncoder(tokenizer_json()).encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
