@@ -23,7 +23,7 @@ so the orders need no shuffle by city (one city holds a sixth of them).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions.temporal import (
@@ -34,6 +34,7 @@ from souk.functions.temporal import (
     shift_micros,
 )
 from souk.operators.impute import fill_from_anchor
+from souk.operators.joins import ROWS_PER_SHARE, left_join_spread
 from souk.operators.rows import dedup_rows, first_per_key
 from souk.operators.stats import join_per_key
 from souk.sources.tables import read_table
@@ -107,14 +108,16 @@ def mean_duration(orders: DataFrame, start: str, end: str) -> DataFrame:
     return orders.agg(F.count(d).alias("n_pairs"), mean_micros(d).alias("mean_us"))
 
 
-def repair_approval_and_carrier(orders: DataFrame) -> DataFrame:
+def repair_approval_and_carrier(orders: DataFrame, means: Column | None = None) -> DataFrame:
     """Fill approval, then carrier hand-over, of delivered orders from global means.
 
-    Both means come from one scalar subquery (one scan of the orders).  Adds
+    ``means`` is an array of both in microseconds.  By default they come from
+    one scalar subquery (one scan of the orders).  Adds
     ``approved_imputed`` and ``carrier_imputed``: the stored value was NULL and
     the repaired one is not.
     """
-    means = milestone_means(orders).select(F.array("approval_mean_us", "carrier_mean_us")).scalar()
+    if means is None:
+        means = milestone_means(orders).select(F.array("approval_mean_us", "carrier_mean_us")).scalar()
     approved_fill = _is_delivered() & F.col(APPROVED).isNull()
     approved = F.when(approved_fill, shift_micros(PURCHASE, means[0])).otherwise(F.col(APPROVED))
     carrier_fill = _is_delivered() & F.col(CARRIER).isNull()
@@ -172,7 +175,11 @@ def repaired_orders(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     orders = with_approval_duration(parse_order_times(purchases.select(*ORDER_COLUMNS)))
     orders = with_transit(repair_approval_and_carrier(orders))
     with_city = orders.join(buyer_cities(buyers), "customer_id", "left")
-    means = city_transit_means(with_city).select("customer_city", "mean_transit_us")
+    return repair_delivery(with_city, city_transit_means(with_city).select("customer_city", "mean_transit_us"))
+
+
+def repair_delivery(with_city: DataFrame, means: DataFrame) -> DataFrame:
+    """Fill the delivery of delivered orders from ``(customer_city, mean_transit_us)``; adds ``delivery_imputed``."""
     out = join_per_key(with_city, means, ["customer_city"])
     filled = shift_micros(CARRIER, "mean_transit_us")
     out = out.withColumn("delivery_imputed", _is_delivered() & F.col(DELIVERED).isNull() & filled.isNotNull())
@@ -339,10 +346,13 @@ def repeat_buyers(buyers: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def customer_orders(buyers: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Left join of buyers to their orders; buyers without orders keep one row."""
+def customer_orders(buyers: DataFrame, purchases: DataFrame, rows_per_share: int = ROWS_PER_SHARE) -> DataFrame:
+    """Left join of buyers to their orders; buyers without orders keep one row.
+
+    The orders of a customer who holds a large share of them are joined in several tasks.
+    """
     orders = purchases.select(*ORDER_COLUMNS)
-    return buyers.join(orders, "customer_id", "left").select(
+    return left_join_spread(buyers, orders, "customer_id", rows_per_share).select(
         "customer_id", *[c for c in buyers.columns if c != "customer_id"], *[c for c in ORDER_COLUMNS if c != "customer_id"]
     )
 

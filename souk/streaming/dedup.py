@@ -4,22 +4,25 @@
 state holds one entry per distinct row; since copies are identical, it does not
 matter which copy of a row a micro-batch keeps.
 
-``first_per_key``: keep the first row to arrive for each key, whole, and drop
-every later row of that key even if it differs.  Within a micro-batch the
-earliest row is chosen by the arrival column; across micro-batches a per-key
-flag in the state store says the key was already emitted.  State never expires.
+``append_first_per_key``: keep the first row to arrive for each key, whole, and
+drop every later row of that key even if it differs.  Each micro-batch is an
+ordinary DataFrame: its earliest rows are found by a window, and the keys that
+earlier batches wrote are taken out by an anti-join on 32-byte digests.  The
+output is its own state, one folder for each batch number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_SEEN_SCHEMA = "seen boolean"
+from souk.operators.rows import first_per_key
+from souk.plans.all_tables import publish
+
+# The digest of a row's key, and the number of the batch that wrote it.
+KEY, BATCH = "_key", "_batch"
 
 
 def distinct_rows(stream: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -27,36 +30,17 @@ def distinct_rows(stream: DataFrame, columns: Sequence[str] | None = None) -> Da
     return stream.dropDuplicates(list(columns) if columns else None)
 
 
-def _first_arrival(order_col: str, out_cols: list[str]):
-    def emit_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first = None
-        for rows in batches:  # one row is held at a time, however many a key has
-            if not state.exists:
-                earliest = rows.loc[[rows[order_col].idxmin()]]
-                if first is None or earliest[order_col].iat[0] < first[order_col].iat[0]:
-                    first = earliest
-        if first is not None:
-            state.update((True,))
-            yield first[out_cols]
-
-    return emit_first
-
-
-def first_per_key(stream: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """The first row to arrive per key, whole, without ``order_col``.
+def append_first_per_key(batch: DataFrame, number: int, output: str, keys: Sequence[str], order_col: str) -> None:
+    """Write the rows of a micro-batch whose key is new to ``<output>/_batch=<number>``.
 
-    A stateful operator: for a key already in the state every row is dropped;
-    otherwise the row with the smallest ``order_col`` in the micro-batch is
-    emitted and the key is recorded.  The state is a digest of the key, which
-    tells NULL from empty text, and one boolean; it is kept in the checkpoint.
+    Of several rows with one key the smallest ``order_col`` stays.  NULL is a key of
+    its own, apart from empty text.  A batch that is tried again after a stop finds
+    its folder complete and leaves it, or writes it anew; it never counts twice.
     """
-    out_cols = [c for c in stream.columns if c != order_col]
-    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema.fields if f.name != order_col)
-    digest = F.sha2(F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}), 256)
-    return stream.withColumn("_key", digest).groupBy("_key").applyInPandasWithState(
-        _first_arrival(order_col, out_cols),
-        outputStructType=out_schema,
-        stateStructType=_SEEN_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    spark = batch.sparkSession
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}), 256))
+    first = first_per_key(batch.withColumn(KEY, digest), [KEY], [order_col]).drop(order_col)
+    if number:
+        written = spark.read.schema(f"{KEY} binary").parquet(*[f"{output}/{BATCH}={earlier}" for earlier in range(number)])
+        first = first.join(written, KEY, "left_anti")
+    publish(spark, first, output, f"{BATCH}={number}")

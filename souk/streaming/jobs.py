@@ -1,20 +1,22 @@
 """Streaming cleaning jobs: label reviews, first payment per order, distinct orders.
 
 Each job reads a landing folder of Parquet files as a stream, applies the same
-rules as the batch job, appends its output to a Parquet table through the file
-sink (exactly-once per micro-batch) and keeps its state in ``checkpoint``.
+rules as the batch job and appends its output to a Parquet table, every
+micro-batch exactly once.  Its progress is kept in ``checkpoint``.
 ``run_to_end`` processes everything that has landed and stops; rerunning with
 the same checkpoint continues after the last committed micro-batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.plans.payments import PAYMENT_COLUMNS
 from souk.plans.reviews import REVIEW_COLUMNS, label_reviews
 from souk.sources.tables import schema_ddl
-from souk.streaming.dedup import distinct_rows, first_per_key
+from souk.streaming.dedup import append_first_per_key, distinct_rows
 
 
 def read_landing(
@@ -47,16 +49,14 @@ def run_to_end(result: DataFrame, output: str, checkpoint: str) -> None:
         raise query.exception()
 
 
-def labelled_reviews_stream(stream: DataFrame, order_col: str) -> DataFrame:
-    """Filled and labelled reviews, first arrival of rows equal apart from review_id."""
-    labelled = label_reviews(stream)
-    keys = [c for c in (*REVIEW_COLUMNS, "review_class") if c != "review_id"]
-    return first_per_key(labelled, keys, order_col).select(*REVIEW_COLUMNS, "review_class")
+def run_first_per_key(stream: DataFrame, keys: Sequence[str], order_col: str, output: str, checkpoint: str) -> None:
+    """Append the first row to arrive of each key to ``output`` until all input is processed."""
 
+    def append(batch: DataFrame, number: int) -> None:
+        append_first_per_key(batch, number, output, keys, order_col)
 
-def first_payments_stream(stream: DataFrame, order_col: str) -> DataFrame:
-    """The first payment row to arrive for each order."""
-    return first_per_key(stream, ["order_id"], order_col).select(*PAYMENT_COLUMNS)
+    query = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def distinct_purchases_stream(stream: DataFrame, order_col: str) -> DataFrame:
@@ -65,13 +65,17 @@ def distinct_purchases_stream(stream: DataFrame, order_col: str) -> DataFrame:
 
 
 def classify_reviews(spark: SparkSession, landing: str, output: str, checkpoint: str, order_col: str) -> DataFrame:
-    run_to_end(labelled_reviews_stream(read_landing(spark, landing, "reviews", order_col), order_col), output, checkpoint)
-    return spark.read.parquet(output)
+    """Filled and labelled reviews; of rows that are equal apart from ``review_id`` the first to arrive."""
+    labelled = label_reviews(read_landing(spark, landing, "reviews", order_col))
+    columns = [*REVIEW_COLUMNS, "review_class"]
+    run_first_per_key(labelled, [c for c in columns if c != "review_id"], order_col, output, checkpoint)
+    return spark.read.parquet(output).select(*columns)
 
 
 def clean_payments(spark: SparkSession, landing: str, output: str, checkpoint: str, order_col: str) -> DataFrame:
-    run_to_end(first_payments_stream(read_landing(spark, landing, "payments", order_col), order_col), output, checkpoint)
-    return spark.read.parquet(output)
+    """The first payment row to arrive for each order."""
+    run_first_per_key(read_landing(spark, landing, "payments", order_col), ["order_id"], order_col, output, checkpoint)
+    return spark.read.parquet(output).select(*PAYMENT_COLUMNS)
 
 
 def dedup_purchases(spark: SparkSession, landing: str, output: str, checkpoint: str, order_col: str) -> DataFrame:

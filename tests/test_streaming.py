@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from souk.streaming import jobs
+from souk.streaming.dedup import append_first_per_key
 from tests.conftest import assert_rows_equal
 
 PAYMENT_SCHEMA = (
@@ -72,3 +73,15 @@ def test_reviews_stream_keeps_first_label(spark, tmp_path):
             ("r2", "o2", 5, None, "Arrived early", "d", "t", "Delivery"),
         ],
     )
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    out, rows = str(tmp_path / "out"), [("a", 2, 1), ("a", 1, 0), ("b", 3, 2)]
+    batches = [spark.createDataFrame(rows, "k string, v int, arrival int"), spark.createDataFrame([("a", 9, 3), ("c", 4, 4)], "k string, v int, arrival int")]
+    for number in (0, 1):
+        append_first_per_key(batches[number], number, out, ["k"], "arrival")
+    # The stream stopped before it noted the second batch, once after and once while writing it.
+    append_first_per_key(batches[1], 1, out, ["k"], "arrival")
+    (tmp_path / "out/_batch=1/_SUCCESS").unlink()
+    append_first_per_key(batches[1], 1, out, ["k"], "arrival")
+    assert sorted(tuple(r) for r in spark.read.parquet(out).select("k", "v").collect()) == [("a", 1), ("b", 3), ("c", 4)]
