@@ -1,9 +1,12 @@
 """Main text of web pages, by wrappers inferred from pages of the same host.
 
-A wrapper is an expression without unions over the tags of a host's pages:
-blocks in order, some of them optional or repeated, with slots for text that
-changes from page to page. It is found by aligning one page after another with
-what earlier ones have in common.
+Every page is read once into the blocks of text around its article, each with its
+place: the tags and names that lead to it. Pages of a host whose article stands in
+the same place share a template. Aligned by place, their blocks form the template's
+wrapper, an expression without unions: blocks in order, optional if some pages lack
+them, repeated if pages hold several, each a slot for text that changes from page
+to page or a text that is always the same. Slots hold the article; a text that stands
+in the same place on nearly every page is a notice and no part of it.
 """
 
 from __future__ import annotations
@@ -12,22 +15,20 @@ import html
 import re
 from dataclasses import dataclass, field
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.batches import map_batches
 
-# Pages aligned for each host, chosen by a hash of their address.
-PAGES_PER_HOST = 8
-# Where no element is marked as the article, it is the innermost block with this share of the text.
-MAIN_SHARE = 0.9
-# Blocks nested deeper than this belong to the one around them.
-DEEPEST = 100
-
-# Key of the page itself, which holds all its blocks.
-PAGE = "page"
+# A text is part of a template if it stands on this share of its pages with different articles, and on so many of them.
+ALWAYS, LEAST_PAGES = 0.9, 4
+# A marked article has at least this share of the page's text; otherwise, and without a mark, the article is the
+# innermost block with nearly all of it.
+MARKED_SHARE, MAIN_SHARE = 0.3, 0.9
+# Templates whose wrappers are sent to every task; more of them are joined by a shuffle.
+MOST_BROADCAST = 100_000
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea)\b.*?(?:</\1\s*>|\Z)"""
@@ -40,10 +41,13 @@ _HOLDERS = {
     "html", "head", "body", "div", "section", "article", "main", "header", "footer", "nav", "aside", "form", "figure",
     "ul", "ol", "dl", "table", "blockquote", "details", "dialog", "menu", "select", "button", "title", "svg", "iframe",
 }
+# Items of lists and tables, which the next item ends, and elements that any block ends.
+_ITEMS = {"li", "dt", "dd", "td", "th", "option"}
+_LINES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "address", "caption", "figcaption", "legend", "summary"}
 # Elements within a line; they don't part words.
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
-    "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var",
 }
 # Elements, and words in their class, id or role, that are never part of an article.
 _NEVER = {"head", "title", "nav", "footer", "aside", "form", "menu", "select", "button", "dialog", "svg", "iframe"}
@@ -54,24 +58,30 @@ _NEVER_NAMED = {
     "respond", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
     "widget", "widgets",
 }
+# A name that starts so tells what an element has around or inside it, not what it is.
+_ABOUT = {"has", "have", "no", "not", "with", "without", "is", "hide", "show"}
+_MARKED = {"article", "main"}
 
 
 @dataclass
-class Block:
-    """An element of a page or wrapper. ``text`` is its own text, None once it is a slot."""
+class Node:
+    """An element of a page; ``place`` stands for the way to it, the same on all pages built alike."""
 
+    parent: int
+    tag: str
     key: str
-    text: str | None = ""
-    length: int = 0  # characters of text of its own, over all pages aligned
-    optional: bool = False
-    repeated: bool = False
-    children: list[Block] = field(default_factory=list)
+    place: int
+    named: bool  # by its name it is no part of an article
+    size: int = 0  # characters of text within, clutter left out
+    marked: bool = False  # holds an article or is one
+    clutter: bool = False
+
 
-    def show(self) -> str:
-        """The wrapper as an expression: ``?`` optional, ``+`` repeated, ``#text`` a slot."""
-        inner = " ".join([*(["#text"] if self.text is None else []), *(c.show() for c in self.children)])
-        shown = f"<{self.key}>({inner})" if inner else f"<{self.key}>"
-        return shown + "+" * self.repeated + "?" * self.optional
+@dataclass
+class Page:
+    nodes: list[Node] = field(default_factory=lambda: [Node(-1, "", "", 0, False)])
+    # Lines of text in order, each in pieces with the element that they stand in.
+    lines: list[list[tuple[int, str]]] = field(default_factory=lambda: [[]])
 
 
 def _key(tag: str, attributes: str) -> str:
@@ -80,186 +90,187 @@ def _key(tag: str, attributes: str) -> str:
     return " ".join([tag, *sorted(set(re.sub(r"\d+", "", names).split()))])
 
 
-def _is_clutter(key: str) -> bool:
-    tag, *names = key.split()
-    words = {word for name in names for word in re.split(r"[-_]+", name)}
-    return tag in _NEVER or (tag not in (PAGE, "body", "html") and not words.isdisjoint(_NEVER_NAMED))
+def _named_clutter(key: str) -> bool:
+    words = [re.split(r"[-_]+", name) for name in key.split()[1:]]
+    return any(parts[0] not in _ABOUT and not _NEVER_NAMED.isdisjoint(parts) for parts in words)
 
 
-def _walk(page: str):
-    """Text and tags of a page in order: ``(text, None, None)`` or ``("", opens, key)``.
+def read_page(page: str) -> Page:
+    """Elements and lines of a page. Ends that match no open element are left out, missing ones are supplied."""
+    out = Page()
+    stack: list[tuple[str, int]] = [("", 0)]  # open elements with their nodes; unnamed inline ones have their parent's
+    opened: dict[str, int] = {}
+
+    def close() -> None:
+        opened[stack.pop()[0]] -= 1
+
+    def line() -> None:
+        if out.lines[-1]:
+            out.lines.append([])
 
-    Ends that match no open element are left out, and an end closes what is still open within.
-    """
-    stack: list[str] = []
     last = 0
     for found in _TOKEN.finditer(page):
         if found.start() > last:
-            yield html.unescape(page[last : found.start()]), None, None
+            out.lines[-1].append((stack[-1][1], html.unescape(page[last : found.start()])))
         last = found.end()
         end, tag = found.group(2), (found.group(3) or "").lower()
-        if tag not in _HOLDERS:
-            if tag and tag not in _INLINE:
-                yield " ", None, None
+        known = tag in _HOLDERS or tag in _ITEMS or tag in _LINES
+        if not tag or not known and tag not in _INLINE:
+            if tag:  # a break of some kind
+                out.lines[-1].append((stack[-1][1], " "))
             continue
-        if not end:
-            if tag == "body" and "head" in stack:
-                while stack and stack.pop() != "head":
-                    yield "", False, None
-                yield "", False, None
-            if not found.group(4).endswith("/") and len(stack) < DEEPEST:
-                stack.append(tag)
-                yield "", True, _key(tag, found.group(4))
-        elif tag in stack:
-            while True:
-                yield "", False, None
-                if stack.pop() == tag:
-                    break
-    if last < len(page):
-        yield html.unescape(page[last:]), None, None
-
-
-def parse(page: str) -> Block:
-    """The blocks of a page, with neighbours of one kind already folded into a repeated group."""
-    root = Block(PAGE)
-    stack = [root]
-    for text, opens, key in _walk(page):
-        if opens is None:
-            stack[-1].text += text
-        elif opens:
-            stack[-1].children.append(Block(key))
-            stack.append(stack[-1].children[-1])
-        elif len(stack) > 1:
-            stack.pop()
-    _fold(root)
-    return root
-
-
-def _fold(block: Block) -> None:
-    block.text = " ".join(block.text.split())
-    block.length = len(block.text)
-    folded: list[Block] = []
-    for child in block.children:
-        _fold(child)
-        if folded and folded[-1].key == child.key:
-            folded[-1] = align(folded[-1], child)
-            folded[-1].repeated = True
-        else:
-            folded.append(child)
-    block.children = folded
-
-
-def align(a: Block, b: Block) -> Block:
-    """What two blocks of one kind have in common: other text is a slot, a block that only one has is optional."""
-    children, rest = [], list(b.children)
-    for child in a.children:
-        at = next((k for k, other in enumerate(rest) if other.key == child.key), None)
-        if at is None:
-            child.optional = True
-            children.append(child)
+        if known:
+            line()
+        if end:
+            if opened.get(tag):
+                at = len(stack) - 1
+                while stack[at][0] != tag and (tag in _HOLDERS or stack[at][0] not in _HOLDERS):
+                    at -= 1
+                while stack[at][0] == tag and len(stack) > at + 1:
+                    close()
+                if stack[at][0] == tag:  # no inline element or item ends the block around it
+                    close()
             continue
-        for other in rest[:at]:
-            other.optional = True
-        children += [*rest[:at], align(child, rest[at])]
-        rest = rest[at + 1 :]
-    for other in rest:
-        other.optional = True
-    return Block(
-        a.key,
-        a.text if a.text == b.text else None,
-        a.length + b.length,
-        a.optional or b.optional,
-        a.repeated or b.repeated,
-        children + rest,
-    )
-
+        if known:
+            while stack[-1][0] in _LINES or stack[-1][0] in _INLINE:
+                close()
+            if tag in _ITEMS and stack[-1][0] in _ITEMS:
+                close()
+            if tag == "body":
+                while opened.get("head"):
+                    close()
+        key = _key(tag, found.group(4))
+        if not found.group(4).endswith("/"):
+            node = stack[-1][1]
+            if known or key != tag:
+                named = tag not in ("html", "body", *_MARKED) and _named_clutter(key)
+                out.nodes.append(Node(node, tag, key, xxhash.xxh3_64_intdigest(key, seed=out.nodes[node].place), named))
+                node = len(out.nodes) - 1
+            stack.append((tag, node))
+            opened[tag] = opened.get(tag, 0) + 1
+    if last < len(page):
+        out.lines[-1].append((stack[-1][1], html.unescape(page[last:])))
+    return out
+
+
+def main_place(page: Page) -> int:
+    """Place of the article: a marked one, or else the innermost block with nearly all text. Marks clutter on the way."""
+    nodes = page.nodes
+    for node in reversed(nodes[1:]):
+        nodes[node.parent].marked |= node.marked or node.tag in _MARKED
+    inside = [False] * len(nodes)
+    for k, node in enumerate(nodes[1:], 1):
+        inside[k] = inside[node.parent] or node.tag in _MARKED
+        # What holds the article isn't clutter, whatever its name.
+        own = node.tag in _NEVER or (node.tag == "header" and not inside[k]) or node.named
+        node.clutter = nodes[node.parent].clutter or (own and not node.marked)
+    for line in page.lines:
+        for k, text in line:
+            if not nodes[k].clutter:
+                nodes[k].size += len(text.strip())
+    for node in reversed(nodes[1:]):
+        nodes[node.parent].size += node.size
+    for tag in ("article", "main"):
+        marked = [n for n in nodes if n.tag == tag and n.size > MARKED_SHARE * nodes[0].size]
+        if marked:
+            return max(marked, key=lambda n: n.size).place
+    main = 0
+    for k, node in enumerate(nodes):
+        if node.parent == main and node.tag in _HOLDERS and node.size >= MAIN_SHARE * max(nodes[0].size, 1):
+            main = k
+    return nodes[main].place
+
+
+def article_lines(page: str) -> tuple[int, list[tuple[int, str, str]]]:
+    """Place of a page's article, and place, name and text of each of its lines, without what is clutter by itself."""
+    read = read_page(page)
+    main = main_place(read)
+    inside = []
+    for node in read.nodes:
+        inside.append(node.place == main or (node.parent >= 0 and inside[node.parent]))
+    out = []
+    for line in read.lines:
+        kept = [(k, text) for k, text in line if inside[k] and not read.nodes[k].clutter]
+        text = " ".join("".join(text for _, text in kept).split())
+        if text:
+            node = read.nodes[kept[0][0]]
+            out.append((node.place, node.key, text))
+    return main, out
 
-def infer_wrapper(pages: list[str]) -> Block:
-    """The wrapper that all pages of a host fit, aligned one after another."""
-    wrapper = parse(pages[0])
-    for page in pages[1:]:
-        wrapper = align(wrapper, parse(page))
-    return wrapper
 
+def host_of(url: str = "url"):
+    """Host of an address in lower case; empty for NULL or anything else."""
+    return F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
 
-def main_block(wrapper: Block) -> str:
-    """Key of the block that holds the article: marked as such, or else the innermost with nearly all slot text."""
 
-    def size(block: Block) -> int:
-        return 0 if _is_clutter(block.key) else block.length + sum(map(size, block.children))
+def read_pages(pages: DataFrame) -> DataFrame:
+    """``page_id, url, host, template`` and ``lines`` (place, name, text) of every page; none for a NULL or empty page."""
+    rows = pages.select("page_id", "url", "html", host_of().alias("host"))
+    lines = pa.list_(pa.struct([("place", pa.int64()), ("name", pa.string()), ("text", pa.string())]))
 
-    def all_blocks(block: Block):
-        if not _is_clutter(block.key):
-            yield block
-            for child in block.children:
-                yield from all_blocks(child)
+    def run(batch: pa.RecordBatch) -> dict:
+        found = [article_lines(page or "") for page in batch["html"].to_pylist()]
+        # Places are unsigned; Spark's numbers aren't.
+        shown = [[{"place": place - 2**63, "name": name, "text": text} for place, name, text in some] for _, some in found]
+        template = pa.array([main - 2**63 for main, _ in found], pa.int64())
+        return {"page_id": batch["page_id"], "url": batch["url"], "host": batch["host"], "template": template, "lines": pa.array(shown, lines)}
 
-    for tag in ("article", "main"):
-        marked = [b for b in all_blocks(wrapper) if tag in b.key.split() and size(b)]
-        if marked:
-            return max(marked, key=size).key
-    block = wrapper
-    while large := [c for c in block.children if size(c) >= MAIN_SHARE * max(size(wrapper), 1)]:
-        block = large[0]
-    return block.key
+    schema = "url string, host string, template long, lines array<struct<place: long, name: string, text: string>>"
+    return map_batches(rows, run, f"page_id {dict(pages.dtypes)['page_id']}, {schema}")
 
 
-def extract_text(page: str | None, main: str | None) -> str:
-    """Text of the page's ``main`` blocks without clutter, each run of white space as one space.
+def wrappers(read: DataFrame) -> DataFrame:
+    """The wrapper of each template, from all its pages: ``host, template, pages, expression, always``.
 
-    A page without such a block, or of an unknown host, is searched in the same way by itself.
+    The expression shows what at least half of the pages have, ``?`` for optional,
+    ``+`` for repeated and ``#text`` for a slot. ``always`` holds the texts, by place, that are the
+    same on nearly all pages. Pages with the same article count once. Counts
+    are summed up before they are brought together, so a host may hold any share of
+    the pages; a wrapper is never longer than its pages.
     """
-    out: list[str] = []
-    inside, clutter = main == PAGE, False
-    stack: list[tuple[bool, bool]] = []
-    for text, opens, key in _walk(page or ""):
-        if opens is None:
-            if inside and not clutter:
-                out.append(text)
-        elif opens:
-            stack.append((inside, clutter))
-            inside, clutter = inside or key == main, clutter or _is_clutter(key)
-            out.append(" ")
-        elif stack:
-            inside, clutter = stack.pop()
-            out.append(" ")
-    found = " ".join("".join(out).split())
-    if not found and page:
-        own = main_block(parse(page))
-        if own != main:
-            return extract_text(page, own)
-    return found
-
-
-def wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``wrapper`` and ``main`` of every host, from at most ``PAGES_PER_HOST`` of its pages."""
-    pages = pages.withColumn("host", host_of()).withColumn("pick", F.xxhash64("url", "page_id"))
-    order = Window.partitionBy("host").orderBy("pick")
-    picked = pages.where("host != '' AND html != ''").select("host", "pick").distinct()
-    picked = picked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PAGES_PER_HOST)
-    chosen = pages.join(picked.select("pick"), "pick").dropDuplicates(["pick"]).select("host", "pick", "html")
-
-    def infer(rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper = infer_wrapper(rows.sort_values("pick")["html"].fillna("").tolist())
-        return pd.DataFrame([{"host": rows["host"].iloc[0], "wrapper": wrapper.show(), "main": main_block(wrapper)}])
-
-    return chosen.groupBy("host").applyInPandas(infer, "host string, wrapper string, main string")
-
-
-def host_of(url: str = "url"):
-    """Host of an address in lower case; empty for NULL or anything else."""
-    return F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
+    template = ["host", "template"]
+    same = F.xxhash64(F.transform("lines", lambda line: line["text"]))
+    rows = read.select(*template, same.alias("page"), F.posexplode("lines").alias("position", "line"))
+    rows = rows.select(*template, "page", "position", "line.place", "line.name", F.xxhash64("line.place", "line.text").alias("text"))
+    total = rows.select(*template, "page").distinct().groupBy(*template).agg(F.count(F.lit(1)).alias("pages"))
+    once = rows.groupBy(*template, "page", "place", "name", "text").agg(F.count(F.lit(1)).alias("times"), F.min("position").alias("position"))
+
+    texts = once.groupBy(*template, "place", "text").agg(F.count(F.lit(1)).alias("n")).join(total, template)
+    texts = texts.where((F.col("n") >= LEAST_PAGES) & (F.col("n") >= ALWAYS * F.col("pages")))
+    texts = texts.groupBy(*template).agg(F.collect_set("text").alias("always"), F.collect_set("place").alias("fixed"))
+
+    places = once.groupBy(*template, "page", "place", "name").agg(F.sum("times").alias("times"), F.min("position").alias("position"))
+    places = places.groupBy(*template, "place", "name").agg(
+        F.count(F.lit(1)).alias("n"), F.max("times").alias("times"), F.avg("position").alias("position")
+    )
+    places = places.join(total, template).where(2 * F.col("n") >= F.col("pages")).join(texts.select(*template, "fixed"), template, "left")
+    slot = (F.col("times") > 1) | ~F.coalesce(F.array_contains("fixed", F.col("place")), F.lit(False))
+    shown = F.concat(
+        F.lit("<"), "name", F.lit(">"), F.when(slot, "(#text)").otherwise(""),
+        F.when(F.col("times") > 1, "+").otherwise(""), F.when(F.col("n") < F.col("pages"), "?").otherwise(""),
+    )
+    places = places.groupBy(*template, "pages").agg(F.sort_array(F.collect_list(F.struct("position", "place", shown.alias("shown")))).alias("all"))
+    expression = F.array_join(F.transform("all", lambda one: one["shown"]), " ")
+    known = places.join(texts.drop("fixed"), template, "left")
+    return known.select(*template, "pages", expression.alias("expression"), F.coalesce("always", F.array().cast("array<long>")).alias("always"))
 
 
-def page_texts(pages: DataFrame, known: DataFrame) -> DataFrame:
-    """``page_id, url, text`` of every page, by the wrapper of its host in ``known``.
+def page_texts(read: DataFrame, known: DataFrame) -> DataFrame:
+    """``page_id, url, text`` of every page that `read_pages` has read, by the wrappers ``known``.
 
-    A NULL or empty page has an empty text.
+    Text that belongs to the template is left out, unless it is more than half of
+    the page's: then the pages are copies of one article. A page without text has
+    an empty one.
     """
-    placed = pages.select("page_id", "url", "html", host_of().alias("host")).join(known.select("host", "main"), "host", "left")
-
-    def run(batch: pa.RecordBatch) -> dict:
-        rows = zip(batch["html"].to_pylist(), batch["main"].to_pylist(), strict=True)
-        return {"page_id": batch["page_id"], "url": batch["url"], "text": [extract_text(*row) for row in rows]}
-
-    return map_batches(placed, run, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string")
+    fixed = known.where(F.size("always") > 0).select("host", "template", "always")
+    if fixed.count() <= MOST_BROADCAST:
+        fixed = F.broadcast(fixed)
+    lines = F.col("lines")
+    slots = F.filter(lines, lambda line: ~F.array_contains("always", F.xxhash64(line["place"], line["text"])))
+
+    def text(lines) -> F.Column:
+        return F.array_join(F.transform(lines, lambda line: line["text"]), " ")
+
+    rows = read.join(fixed, ["host", "template"], "left").select("page_id", "url", text(lines).alias("all"), text(slots).alias("slots"))
+    own = F.when(2 * F.length("slots") >= F.length("all"), F.col("slots")).otherwise(F.col("all"))
+    return rows.select("page_id", "url", own.alias("text"))

@@ -14,7 +14,7 @@ from souk.llm.language import identify_languages, learn_profiles
 from souk.llm.mixing import mix_sources
 from souk.llm.near_duplicates import near_duplicates
 from souk.llm.nearest import nearest_neighbours
-from souk.llm.page_text import page_texts, wrappers
+from souk.llm.page_text import page_texts, read_pages, wrappers
 from souk.llm.phrases import mine_phrases
 from souk.llm.quality_model import fit_quality_model, score_documents, with_statistics
 from souk.llm.quality_rules import fit_line_model, judge_documents
@@ -97,7 +97,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """Main text of each page."""
-    pages = corpus(spark, root, "pages")
+    pages = written(read_pages(corpus(spark, root, "pages")), "page-lines")
     texts = page_texts(pages, written(wrappers(pages), "wrappers"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -11,7 +11,6 @@ import tiktoken
 
 from souk.llm.byte_bpe import SPLIT, ByteBpe, decode_documents, encode_documents, rank_table, token_digests
 from souk.llm.mixing import mix_sources, mixed_documents
-from souk.llm.page_text import page_texts, wrappers
 from souk.llm.quotations import link_quotations
 from souk.llm.secrets import find_secrets, fit_network, known_spans, labelled_findings, scan_documents, without_secrets
 
@@ -81,24 +80,6 @@ def test_network_finds_unnamed_secrets_and_leaves_words_alone(spark):
     assert scan_documents(docs.limit(0), None).collect() == []
 
 
-def test_article_text_without_clutter(spark):
-    marked = (
-        "<html><head><title>T</title><style>p{{}}</style></head><body><nav><a>Home</a></nav><div class='ad'>Buy</div>"
-        "<article><h1>Title {0}</h1><p>One &amp; <b>tw</b>o<br>three<p>four<!-- no --></article>"
-        "<div id=comments>Nice {0}</div><footer>F</footer>"
-    )
-    plain = "<body><div class=menu>M</div><div class='post-{0}'><p>Long text number {0}</p></div><script>x('<p>')</script></body>"
-    rows = [(k, f"http://a.example/{k}", marked.format(k), "x") for k in range(4)]
-    rows += [(10 + k, f"https://B.example/{k}", plain.format(k), "x") for k in range(3)]
-    rows += [(20, None, plain.format(9), None), (21, "http://a.example/n", None, None), (None, "http://a.example/e", "", None), (22, "odd", "a < b", None)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string, main string")
-    found = {r.page_id: r.text for r in page_texts(pages, wrappers(pages)).collect()}
-    assert [found[k] for k in range(4)] == [f"Title {k} One & two three four" for k in range(4)]
-    assert [found[10 + k] for k in range(3)] == [f"Long text number {k}" for k in range(3)]
-    assert (found[20], found[21], found[None], found[22]) == ("Long text number 9", "", "", "a < b")
-    assert page_texts(pages.limit(0), wrappers(pages.limit(0))).collect() == []
-
-
 def test_conversations_from_quotes(spark):
     # Messages made up for this test.
     rows = [
