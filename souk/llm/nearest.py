@@ -116,7 +116,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     in double precision; ties go to the smaller ``vec_id``, and a query never
     finds its own id. Vectors that are NULL, zero, or hold a NULL, NaN or
     infinite component take no part, nor do those without a ``vec_id`` or with
-    another length than most. Without valid vectors the result is empty.
+    another length than most. Rows that repeat count once. Without valid vectors the result is empty.
 
     Centroids are fitted to a sample, and every vector is filed. Equal vectors are
     filed once, with their ``k + 1`` smallest ids: by the rule for ties no query can
@@ -209,4 +209,4 @@ def _valid(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``point`` (in double precision) of the vectors that take part."""
     finite = F.forall("point", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     points = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("point"))
-    return points.where(F.col("vec_id").isNotNull() & finite & F.exists("point", lambda x: x != 0))
+    return points.where(F.col("vec_id").isNotNull() & finite & F.exists("point", lambda x: x != 0)).distinct()

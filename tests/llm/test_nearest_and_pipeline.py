@@ -42,6 +42,13 @@ def test_few_or_no_vectors(spark):
     assert nearest_neighbours(few.limit(0), few).collect() == []
 
 
+def test_repeated_rows_count_once(spark):
+    vectors = spark.createDataFrame([(k, [float(k), 1.0], None) for k in range(40)], SCHEMA)
+    often = vectors.crossJoin(spark.range(12)).drop("id")
+    found = [nearest_neighbours(v, v.where("vec_id % 10 = 0")).orderBy("query_id", "rank").collect() for v in (vectors, often)]
+    assert found[0] == found[1] and len(found[0]) == 40
+
+
 def test_lists_that_no_query_reads(spark):
     far = [(k, [float(k % 2 * 1e6), float(k), 1.0], None) for k in range(1000)]
     vectors = spark.createDataFrame(far, SCHEMA)
