@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.functions.numeric import DECIMAL_TEXT, INTEGER_TEXT
+from souk.functions.temporal import TIMESTAMP_TEXT
 from souk.sources.position import POSITION, ROW_LABEL
 
 # Text that spreadsheet tools and pandas read as a missing value: the empty
@@ -163,6 +164,50 @@ def read_csv_inferred(spark: SparkSession, path: str | list[str], multiline: boo
     return read_csv(spark, path, narrowest_types(text), multiline=multiline)
 
 
+def read_damaged_csv(spark: SparkSession, path: str, types: Mapping[str, str], missing: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+    """Read headed CSV in which some records are damaged, setting those aside instead of failing.
+
+    Returns the columns of ``types`` in the order of the header, then ``bad_record``,
+    ``reason`` and ``file``. A bad record has NULL in all data columns and its exact
+    text in ``bad_record``; its reason is ``fields`` if it has too few or too many of
+    them, ``time`` if a value is no full and existing time, ``value`` if one fits no other
+    type. A record is one line, so that damage never reaches the next one; a line
+    equal to the header is taken for one.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    header = spark.read.option("lineSep", "\n").text(path).first()
+    names = _header(spark, path, False)
+    schema = ", ".join([*(f"`{n}` string" for n in names), "_bad string"])
+    options = {**_QUOTING, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad"}
+    rows = lines.where(F.col("value") != (header.value if header else "")).withColumn("row", F.from_csv("value", schema, options))
+    missing = list(missing)
+    text = {n: F.when(~F.col(f"row.`{n}`").isin(missing), F.col(f"row.`{n}`")) if missing else F.col(f"row.`{n}`") for n in names}
+    typed, bad = {}, {"time": F.lit(False), "value": F.lit(False)}
+    for n in names:
+        kind = types.get(n, "string")
+        typed[n] = text[n] if kind == "string" else text[n].try_cast(kind)
+        if kind.startswith("timestamp"):
+            typed[n] = F.when(text[n].rlike(TIMESTAMP_TEXT), typed[n])
+        if kind != "string":
+            reason = "time" if kind.startswith("timestamp") else "value"
+            bad[reason] = bad[reason] | (text[n].isNotNull() & typed[n].isNull())
+    reason = F.when(F.col("row._bad").isNotNull(), "fields").when(bad["time"], "time").when(bad["value"], "value")
+    judged = rows.select("value", "file", reason.alias("reason"), *[typed[n].alias(n) for n in names])
+    good = F.col("reason").isNull()
+    return judged.select(
+        *[F.when(good, F.col(f"`{n}`")).alias(n) for n in names], F.when(~good, F.col("value")).alias("bad_record"), "reason", "file"
+    )
+
+
+def load_damaged_csv(spark: SparkSession, path: str, types: Mapping[str, str], good: str, bad: str) -> DataFrame:
+    """Write the good rows of ``path`` to ``good`` and the damaged records, each with its file, to ``bad``; return both kinds."""
+    read = read_damaged_csv(spark, path, types)
+    read.where("reason IS NULL").drop("bad_record", "reason", "file").write.parquet(good)
+    read.where("reason IS NOT NULL").select("file", "bad_record", "reason").write.parquet(bad)
+    kept, aside = spark.read.parquet(good), spark.read.parquet(bad).drop("file")
+    return kept.unionByName(aside, allowMissingColumns=True)
+
+
 def _with_csv_position(df: DataFrame) -> DataFrame:
     """Turn (file, split start, increasing id) into ``_position`` = (file, row).
 
