@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.llm.batches import hash_share, written
@@ -19,10 +19,10 @@ MOST_LISTS = 50_000
 SAMPLE_PER_LIST = 40
 # A vector near a border is also filed under other lists whose centroid is at most this many times as far as the nearest.
 BORDER_RATIO, MOST_COPIES = 1.1, 4
-# A query reads the nearest lists that together hold enough vectors, and those whose centroid is at most this many
-# times as far as the last of them.
-SEARCH_RATIO = 1.6
-# Links of a centroid in the graph, and how many centroids a search keeps in view.
+# A query reads the nearest lists that together hold enough vectors, and all whose centroid is at most so many times as
+# far as the last of them that TRIALS vectors of the table find this share of their true neighbours.
+RECALL, TRIALS = 0.95, 200
+# Links of a centroid in the graph, and how many centroids a search keeps in view at least.
 LINKS, BEAM = 16, 128
 # Vectors of a list that one task compares at a time; longer lists are split.
 BLOCK = 4096
@@ -42,18 +42,30 @@ class CentroidGraph:
     entries: np.ndarray
 
     @classmethod
-    def build(cls, centroids: np.ndarray) -> CentroidGraph:
+    def build(cls, spark: SparkSession, centroids: np.ndarray) -> CentroidGraph:
+        """Find the links of all centroids in Spark tasks."""
         n = len(centroids)
+        shared = spark.sparkContext.broadcast(centroids)
+
+        def link(parts):
+            for part in parts:
+                for start in range(0, len(part), 256):
+                    ids = part["id"].to_numpy()[start : start + 256]
+                    away = _distances(shared.value[ids], shared.value)
+                    near = np.argpartition(away, min(n, LINKS) - 1, axis=1)[:, : min(n, LINKS)]
+                    yield pd.DataFrame({"id": ids, "near": list(near)})
+
+        rows = spark.range(n, numPartitions=-(-n // 2048)).mapInPandas(link, "id long, near array<long>").toPandas()
         random = np.random.default_rng(3)
-        links = np.empty((n, min(n, LINKS) + 2), np.int64)
-        for start in range(0, n, 1024):
-            away = _distances(centroids[start : start + 1024], centroids)
-            links[start : start + 1024, :-2] = np.argsort(away, axis=1, kind="stable")[:, : min(n, LINKS)]
-        links[:, -2:] = random.integers(0, n, (n, 2))
+        near = np.stack(rows.sort_values("id")["near"])
+        links = np.hstack([near, random.integers(0, n, (n, 2))])
         return cls(centroids, links, random.choice(n, min(n, BEAM), replace=False))
 
-    def search(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``BEAM`` centroids near a vector with their distances, nearest first (best-first search)."""
+    def search(self, query: np.ndarray, reach: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The ``BEAM`` centroids nearest to a vector and all others within ``reach``, with their distances, nearest first.
+
+        This is a best-first search over the links, so it can miss a few.
+        """
 
         def away(ids: np.ndarray) -> np.ndarray:
             return np.sqrt(((self.centroids[ids] - query) ** 2).sum(axis=1))
@@ -64,9 +76,11 @@ class CentroidGraph:
         seen[ids] = True
         far = away(ids)
         while True:
-            order = np.lexsort((ids, far))[:BEAM]
+            order = np.lexsort((ids, far))
+            order = order[: max(BEAM, np.searchsorted(far[order], reach, side="right"))]
             ids, far = ids[order], far[order]
-            closed = ids[~opened[ids]][:8]
+            closed = ids[~opened[ids]]
+            closed = closed[: max(8, len(closed) // 4)]
             if not len(closed):
                 return ids, far
             opened[closed] = True
@@ -75,40 +89,109 @@ class CentroidGraph:
             seen[new] = True
             ids, far = np.concatenate([ids, new]), np.concatenate([far, away(new)])
 
-    def lists_holding(self, query: np.ndarray, least: int, held: np.ndarray) -> np.ndarray:
-        """Lists to read for a vector: the nearest that hold ``least`` ids, then all within ``SEARCH_RATIO``.
+    def needed(self, query: np.ndarray, least: int, held: np.ndarray) -> float:
+        """Distance of the last of the nearest lists that together hold ``least`` ids.
 
-        The ratio counts from the last list that it took: a lone vector or a small
-        group can have a centroid of its own, whose distance says nothing about the others.
+        Search ratios count from there: a lone vector or a small group can have a
+        centroid of its own, whose distance says nothing about the others.
         """
         near, far = self.search(query)
         if held[near].sum() < least:
             far = _distances(query[None], self.centroids)[0]
             near = np.argsort(far, kind="stable")
             far = far[near]
-        last = min(int(np.searchsorted(held[near].cumsum(), least)), len(near) - 1)
-        return near[far <= SEARCH_RATIO * far[last]]
+        return far[min(int(np.searchsorted(held[near].cumsum(), least)), len(near) - 1)]
+
+    def lists_within(self, query: np.ndarray, reach: float) -> np.ndarray:
+        near, far = self.search(query, reach)
+        return near[far <= reach]
+
 
+def balanced_centroids(sample: DataFrame, lists: int, rounds: int = 8) -> np.ndarray:
+    """Centroids of ``point`` by k-means in which a list that is too long looks farther away, so that lists stay alike in size.
 
-def balanced_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray:
-    """Centroids by k-means in which a list that is too long looks farther away, so that lists stay alike in size."""
-    random = np.random.default_rng(1)
-    centroids = sample[random.choice(len(sample), min(lists, len(sample)), replace=False)].copy()
+    Tasks assign the sampled vectors and add them up; only one sum for each list comes back.
+    """
+    context = sample.sparkSession.sparkContext
+    first = sample.orderBy(F.xxhash64(F.lit(1), "point"), "point").limit(lists).toPandas()
+    centroids = np.stack(first["point"])
     burden = np.zeros(len(centroids))
-    fair = len(sample) / len(centroids)
     for _ in range(rounds):
-        nearest = np.concatenate(
-            [(_distances(sample[k : k + 1024], centroids) + burden).argmin(axis=1) for k in range(0, len(sample), 1024)]
+        shared = context.broadcast((centroids, burden))
+
+        def assign(parts, shared=shared):
+            centroids, burden = shared.value
+            size, away = np.zeros((2, len(centroids)))
+            total = np.zeros_like(centroids)
+            for part in parts:
+                points = np.stack(part["point"]) if len(part) else centroids[:0]
+                for start in range(0, len(points), 1024):
+                    some = points[start : start + 1024]
+                    nearest = (_distances(some, centroids) + burden).argmin(axis=1)
+                    np.add.at(total, nearest, some)
+                    np.add.at(size, nearest, 1)
+                    np.add.at(away, nearest, np.linalg.norm(some - centroids[nearest], axis=1))
+            used = np.flatnonzero(size)
+            yield pd.DataFrame({"list": used, "size": size[used], "away": away[used], "total": list(total[used])})
+
+        sums = sample.select("point").mapInPandas(assign, "list long, size double, away double, total array<double>")
+        # Sorted, so that sums come out alike on every run.
+        parts = F.sort_array(F.collect_list(F.struct("total", "size", "away")))
+        none = F.struct(F.array_repeat(F.lit(0.0), centroids.shape[1]).alias("total"), F.lit(0.0).alias("size"), F.lit(0.0).alias("away"))
+        added = F.aggregate(
+            parts,
+            none,
+            lambda a, b: F.struct(
+                F.zip_with(a["total"], b["total"], lambda x, y: x + y).alias("total"),
+                (a["size"] + b["size"]).alias("size"),
+                (a["away"] + b["away"]).alias("away"),
+            ),
         )
-        size = np.bincount(nearest, minlength=len(centroids))
-        total = np.zeros_like(centroids)
-        np.add.at(total, nearest, sample)
-        centroids = np.where(size[:, None] > 0, total / np.maximum(size, 1)[:, None], centroids)
-        spread = float(np.linalg.norm(sample - centroids[nearest], axis=1).mean())
-        burden = np.maximum(burden + 0.05 * spread * np.clip(size / fair - 1, -1, 2), 0)
+        sums = sums.groupBy("list").agg(added.alias("sum")).select("list", "sum.*").toPandas().sort_values("list")
+        size = np.zeros(len(centroids))
+        size[sums["list"]] = sums["size"]
+        centroids = centroids.copy()
+        centroids[sums["list"]] = np.stack(sums["total"]) / sums["size"].to_numpy()[:, None]
+        spread = sums["away"].sum() / size.sum()
+        burden = np.maximum(burden + 0.05 * spread * np.clip(size / size.mean() - 1, -1, 2), 0)
+        shared.unpersist()
     return centroids
 
 
+def _true_neighbours(filed: DataFrame, trials: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` nearest other points of each trial vector, by comparison with all: ``trial, score, list``."""
+    shared = filed.sparkSession.sparkContext.broadcast(trials)
+
+    def compare(parts):
+        best = pd.DataFrame({"trial": [], "score": [], "list": []})
+        for part in parts:
+            if len(part):
+                away = np.sqrt(np.stack([((np.stack(part["point"]) - trial) ** 2).sum(axis=1) for trial in shared.value]))
+                near = np.argsort(away, axis=1, kind="stable")[:, : k + 1]
+                trial = np.repeat(np.arange(len(near)), near.shape[1])
+                new = {"trial": trial, "score": away[trial, near.ravel()], "list": part["list"].to_numpy()[near.ravel()]}
+                best = pd.concat([best, pd.DataFrame(new)]) if len(best) else pd.DataFrame(new)
+                best = best.sort_values("score", kind="stable").groupby("trial").head(k + 1)
+        if len(best):
+            yield best
+
+    found = filed.select("point", "list").mapInPandas(compare, "trial long, score double, list array<long>")
+    place = F.row_number().over(Window.partitionBy("trial").orderBy("score", "list"))
+    # The nearest is the trial vector itself.
+    return found.withColumn("place", place).where((F.col("place") > 1) & (F.col("place") <= k + 1)).toPandas()
+
+
+def _search_ratio(graph: CentroidGraph, filed: DataFrame, held: np.ndarray, k: int) -> float:
+    """The smallest ratio with which sampled vectors find the share ``RECALL`` of their true neighbours."""
+    trials = np.stack(filed.orderBy(F.xxhash64(F.lit(2), "point"), "point").limit(TRIALS).toPandas()["point"])
+    needed = [graph.needed(trial, k + 1, held) for trial in trials]
+    ratios = [1.0]
+    for row in _true_neighbours(filed, trials, k).itertuples():
+        away = _distances(trials[row.trial][None], graph.centroids[np.asarray(row.list)]).min()
+        ratios.append(away / needed[row.trial] if needed[row.trial] > 0 else 1.0)
+    return max(1.0, float(np.quantile(ratios, RECALL, method="higher")) * (1 + 1e-9))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest of ``vectors`` found for each of ``queries``: ``query_id, rank, vec_id, score``.
 
@@ -135,12 +218,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     filed = filed.where(F.col("length") == usual["length"])
     asked = _valid(queries).where(F.size("point") == usual["length"])
 
+    spark = vectors.sparkSession
     lists = min(MOST_LISTS, max(1, usual["count"] // LIST_SIZE))
-    sample = filed.where(hash_share(lists * SAMPLE_PER_LIST / usual["count"], "point")).select("point", "ids").toPandas()
-    if sample.empty:
-        sample = filed.limit(1).toPandas()
-    sample = np.stack(sample.sort_values("ids", key=lambda s: s.map(lambda ids: ids[0]))["point"])
-    graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.build(balanced_centroids(sample, lists)))
+    sample = written(filed.where(hash_share(lists * SAMPLE_PER_LIST / usual["count"], "point")).select("point"), "sample")
+    centroids = balanced_centroids(filed if sample.isEmpty() else sample, lists)
+    graph = spark.sparkContext.broadcast(CentroidGraph.build(spark, centroids))
 
     def with_lists(choose):
         def run(parts):
@@ -158,50 +240,54 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     filed = filed.select("point", "ids").mapInPandas(
         with_lists(lists_to_file), "point array<double>, ids array<long>, list array<long>"
     )
-    part = F.pmod(F.xxhash64("point"), F.greatest(F.lit(1), F.ceil(F.col("size") / BLOCK)))
-    filed = written(filed.select("point", "ids", F.posexplode("list").alias("copy", "list")), "lists")
+    filed = written(filed, "lists")
+    entries = filed.select("point", "ids", F.posexplode("list").alias("copy", "list"))
     # Ids count only in the first list of their vector, so that those of several lists can be added up.
     own = F.sum(F.when(F.col("copy") == 0, F.size("ids")).otherwise(0)).alias("own")
-    sizes = written(filed.groupBy("list").agg(F.count("*").alias("size"), own), "sizes")
-    held = np.zeros(len(graph.value.centroids), np.int64)
+    sizes = written(entries.groupBy("list").agg(F.count("*").alias("size"), own), "sizes")
+    held = np.zeros(len(centroids), np.int64)
     for row in sizes.select("list", "own").toLocalIterator():
         held[row.list] = row.own
-    held = vectors.sparkSession.sparkContext.broadcast(held)
-    filed = filed.join(sizes, "list").withColumn("part", part)
+    ratio = _search_ratio(graph.value, filed, held, k)
+    held = spark.sparkContext.broadcast(held)
+    part = F.pmod(F.xxhash64("point"), F.greatest(F.lit(1), F.ceil(F.col("size") / BLOCK)))
+    entries = entries.join(sizes, "list").withColumn("part", part)
 
     def lists_to_read(point: np.ndarray) -> np.ndarray:
-        return graph.value.lists_holding(point, k + 1, held.value)
+        return graph.value.lists_within(point, ratio * graph.value.needed(point, k + 1, held.value))
 
-    wanted = asked.select("point").distinct().mapInPandas(with_lists(lists_to_read), "point array<double>, list array<long>")
+    # Equal queries go by the smallest of their ids.
+    asked = written(asked.withColumn("asker", F.min("vec_id").over(Window.partitionBy("point"))), "queries")
+    wanted = asked.where("vec_id = asker").select("asker", "point")
+    wanted = wanted.mapInPandas(with_lists(lists_to_read), "asker long, point array<double>, list array<long>")
     wanted = wanted.withColumn("list", F.explode("list")).join(sizes, "list")
     wanted = wanted.withColumn("part", F.explode(F.expr(f"sequence(0L, greatest(1L, ceil(size / {BLOCK})) - 1)")))
 
     def compare(points: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        out = {"point": [], "vec_id": [], "score": []}
+        out = {"asker": [], "vec_id": [], "score": []}
         if len(points) and len(asking):
             stored = np.stack(points["point"])
             owner = np.repeat(np.arange(len(points)), points["ids"].map(len))
             vec_id = np.concatenate(points["ids"].to_list())
-            for point in asking["point"]:
+            for asker, point in zip(asking["asker"], asking["point"]):
                 score = np.sqrt(((stored - point) ** 2).sum(axis=1))[owner]
                 best = np.lexsort((vec_id, score))[: k + 1]
-                out["point"] += [point] * len(best)
+                out["asker"] += [asker] * len(best)
                 out["vec_id"] += vec_id[best].tolist()
                 out["score"] += score[best].tolist()
-        # Arrow takes no lists from an empty column of numbers, which pandas makes of an empty list.
-        return pd.DataFrame(out | {"point": pd.Series(out["point"], dtype=object)})
+        return pd.DataFrame(out)
 
     near = (
-        filed.select("list", "part", "point", "ids")
+        entries.select("list", "part", "point", "ids")
         .groupBy("list", "part")
-        .cogroup(wanted.select("list", "part", "point").groupBy("list", "part"))
-        .applyInPandas(compare, "point array<double>, vec_id long, score double")
+        .cogroup(wanted.select("list", "part", "asker", "point").groupBy("list", "part"))
+        .applyInPandas(compare, "asker long, vec_id long, score double")
         .distinct()
     )
-    best = F.row_number().over(Window.partitionBy("point").orderBy("score", "vec_id"))
+    best = F.row_number().over(Window.partitionBy("asker").orderBy("score", "vec_id"))
     near = near.withColumn("place", best).where(F.col("place") <= k + 1)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    found = asked.select(F.col("vec_id").alias("query_id"), "point").distinct().join(near, "point").where("query_id != vec_id")
+    found = asked.select(F.col("vec_id").alias("query_id"), "asker").join(near, "asker").where("query_id != vec_id")
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
