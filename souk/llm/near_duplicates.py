@@ -47,7 +47,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     The first member of each bucket is checked against all others, which is
     linear in the bucket's size and links nearly all of it. Only buckets whose
     members are then still in several components are compared in full, in
-    blocks, so that no link is lost and no pair is written out needlessly.
+    blocks, so that no link is lost and no pair is written out needlessly. Large
+    families of such buckets, as pages of one template form them, are first
+    parted by the rare shingles that similar sets must share.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     features = written(
@@ -129,6 +131,10 @@ def _join_rest(members: DataFrame, sets: DataFrame, labels: DataFrame, percent:
     split = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     family = connected_components(members.join(split, "bucket", "left_semi").select("doc_id", "hub"))
     family = written(family.union(family.select("component", "component").distinct()), "families")
+    large = written(family.groupBy("component").count().where(F.col("count") > BLOCK).select("component"), "large-families")
+    if not large.isEmpty():
+        parted = _parted(family.join(large, "component"), own, sets, percent)
+        family = written(family.join(large, "component", "left_anti").select("node", "component").union(parted), "families")
     blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     parts = (
         family.join(blocks, "component")
@@ -154,6 +160,49 @@ def _join_rest(members: DataFrame, sets: DataFrame, labels: DataFrame, percent:
     return connected_components(labels.union(more))
 
 
+def _parted(family: DataFrame, own: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Smaller families that still hold every link between components: ``node, component``.
+
+    Order the shingles of a family from rare to frequent. Two similar sets then
+    share one within the first few of both, and the smaller set has it even
+    earlier. So documents that have only their template in common part, as that
+    comes last. Documents without such a shingle can't be linked and are left out.
+    """
+    held = (
+        family.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+        .join(own, "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+        .join(sets.select("doc_id", "shingles"), "doc_id")
+        .select("doc_id", "family", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    )
+    # Shingles within one component link nothing new; they count as the rarest.
+    common = held.groupBy("family", "shingle").agg(
+        F.count("*").alias("holders"), F.min("component").alias("a"), F.max("component").alias("b")
+    )
+    common = common.where("a < b").drop("a", "b")
+    ranked = (
+        held.join(common, ["family", "shingle"])
+        .groupBy("doc_id", "family", "component", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("common"))
+        .select("doc_id", "family", "component", "size", (F.col("size") - F.size("common")).alias("alone"), F.posexplode("common"))
+        .withColumn("place", F.col("alone") + F.col("pos") + 1)
+        .where(F.expr(f"place <= size - ceil({percent} * size / 100) + 1"))
+        .select(
+            "doc_id",
+            "component",
+            F.xxhash64("family", "col.shingle").alias("key"),
+            F.expr(f"place <= size - ceil({2 * percent} * size / {100 + percent}) + 1").alias("early"),
+        )
+    )
+    ranked = written(ranked, "rare-shingles")
+    hubs = ranked.groupBy("key").agg(
+        F.min("doc_id").alias("hub"), F.min("component").alias("a"), F.max("component").alias("b"), F.max("early").alias("early")
+    )
+    hubs = hubs.where("a < b AND early").select("key", "hub")
+    parted = written(connected_components(ranked.join(hubs, "key").select("doc_id", "hub")), "parted")
+    return parted.union(parted.select("component", "component").distinct())
+
+
 def _cross_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between the components of two blocks of documents, one for each pair of components.
 

@@ -35,9 +35,13 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 @dataclass
 class CentroidGraph:
-    """Centroids, each linked to its nearest ones and to a few far ones, searched from some entry points."""
+    """Centroids, each linked both ways to its nearest ones and to a few far ones, searched from some entry points.
+
+    The links of centroid ``c`` are ``links[starts[c] : starts[c + 1]]``.
+    """
 
     centroids: np.ndarray
+    starts: np.ndarray
     links: np.ndarray
     entries: np.ndarray
 
@@ -59,7 +63,9 @@ class CentroidGraph:
         random = np.random.default_rng(3)
         near = np.stack(rows.sort_values("id")["near"])
         links = np.hstack([near, random.integers(0, n, (n, 2))])
-        return cls(centroids, links, random.choice(n, min(n, BEAM), replace=False))
+        one, two = np.repeat(np.arange(n), links.shape[1]), links.ravel()
+        one, two = np.divmod(np.unique(np.concatenate([one * n + two, two * n + one])), n)
+        return cls(centroids, np.searchsorted(one, np.arange(n + 1)), two, random.choice(n, min(n, BEAM), replace=False))
 
     def search(self, query: np.ndarray, reach: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """The ``BEAM`` centroids nearest to a vector and all others within ``reach``, with their distances, nearest first.
@@ -84,7 +90,7 @@ class CentroidGraph:
             if not len(closed):
                 return ids, far
             opened[closed] = True
-            new = np.unique(self.links[closed])
+            new = np.unique(np.concatenate([self.links[self.starts[c] : self.starts[c + 1]] for c in closed]))
             new = new[~seen[new]]
             seen[new] = True
             ids, far = np.concatenate([ids, new]), np.concatenate([far, away(new)])
@@ -182,14 +188,22 @@ def _true_neighbours(filed: DataFrame, trials: np.ndarray, k: int) -> pd.DataFra
 
 
 def _search_ratio(graph: CentroidGraph, filed: DataFrame, held: np.ndarray, k: int) -> float:
-    """The smallest ratio with which sampled vectors find the share ``RECALL`` of their true neighbours."""
+    """A ratio with which sampled vectors find the share ``RECALL`` of their true neighbours, searching as queries do."""
     trials = np.stack(filed.orderBy(F.xxhash64(F.lit(2), "point"), "point").limit(TRIALS).toPandas()["point"])
     needed = [graph.needed(trial, k + 1, held) for trial in trials]
+    truth = _true_neighbours(filed, trials, k)
     ratios = [1.0]
-    for row in _true_neighbours(filed, trials, k).itertuples():
-        away = _distances(trials[row.trial][None], graph.centroids[np.asarray(row.list)]).min()
-        ratios.append(away / needed[row.trial] if needed[row.trial] > 0 else 1.0)
-    return max(1.0, float(np.quantile(ratios, RECALL, method="higher")) * (1 + 1e-9))
+    for trial, lists in zip(truth["trial"], truth["list"]):
+        away = _distances(trials[trial][None], graph.centroids[np.asarray(lists)]).min()
+        ratios.append(away / needed[trial] if needed[trial] > 0 else 1.0)
+    ratio = max(1.0, float(np.quantile(ratios, RECALL, method="higher")) * (1 + 1e-9))
+    while len(truth):
+        read = [set(graph.lists_within(trial, ratio * reach)) for trial, reach in zip(trials, needed)]
+        found = np.mean([not read[trial].isdisjoint(lists) for trial, lists in zip(truth["trial"], truth["list"])])
+        if found >= RECALL or min(map(len, read)) == len(graph.centroids):
+            break
+        ratio *= 1.05  # the graph missed some lists
+    return ratio
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -224,22 +238,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     centroids = balanced_centroids(filed if sample.isEmpty() else sample, lists)
     graph = spark.sparkContext.broadcast(CentroidGraph.build(spark, centroids))
 
-    def with_lists(choose):
-        def run(parts):
-            for part in parts:
-                chosen = [choose(np.asarray(point)) for point in part["point"]]
-                part["list"] = pd.Series(chosen, index=part.index, dtype=object)
-                yield part
-
-        return run
-
-    def lists_to_file(point: np.ndarray) -> np.ndarray:
-        near, far = graph.value.search(point)
-        return near[far <= BORDER_RATIO * far[0]][:MOST_COPIES]
-
-    filed = filed.select("point", "ids").mapInPandas(
-        with_lists(lists_to_file), "point array<double>, ids array<long>, list array<long>"
-    )
+    def file(parts):
+        for part in parts:
+            for start in range(0, len(part), 256):
+                some = part.iloc[start : start + 256]
+                away = _distances(np.stack(some["point"]), graph.value.centroids)
+                near = np.argpartition(away, min(MOST_COPIES, away.shape[1]) - 1, axis=1)[:, :MOST_COPIES]
+                near = np.take_along_axis(near, np.take_along_axis(away, near, axis=1).argsort(axis=1, kind="stable"), axis=1)
+                far = np.take_along_axis(away, near, axis=1)
+                chosen = [ids[f <= BORDER_RATIO * f[0]] for ids, f in zip(near, far)]
+                yield some.assign(list=pd.Series(chosen, index=some.index, dtype=object))
+
+    filed = filed.select("point", "ids").mapInPandas(file, "point array<double>, ids array<long>, list array<long>")
     filed = written(filed, "lists")
     entries = filed.select("point", "ids", F.posexplode("list").alias("copy", "list"))
     # Ids count only in the first list of their vector, so that those of several lists can be added up.
@@ -253,13 +263,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     part = F.pmod(F.xxhash64("point"), F.greatest(F.lit(1), F.ceil(F.col("size") / BLOCK)))
     entries = entries.join(sizes, "list").withColumn("part", part)
 
-    def lists_to_read(point: np.ndarray) -> np.ndarray:
-        return graph.value.lists_within(point, ratio * graph.value.needed(point, k + 1, held.value))
+    def choose_lists(parts):
+        for part in parts:
+            chosen = []
+            for point in part["point"]:
+                chosen.append(graph.value.lists_within(point, ratio * graph.value.needed(point, k + 1, held.value)))
+            yield part.assign(list=pd.Series(chosen, index=part.index, dtype=object))
 
     # Equal queries go by the smallest of their ids.
     asked = written(asked.withColumn("asker", F.min("vec_id").over(Window.partitionBy("point"))), "queries")
     wanted = asked.where("vec_id = asker").select("asker", "point")
-    wanted = wanted.mapInPandas(with_lists(lists_to_read), "asker long, point array<double>, list array<long>")
+    wanted = wanted.mapInPandas(choose_lists, "asker long, point array<double>, list array<long>")
     wanted = wanted.withColumn("list", F.explode("list")).join(sizes, "list")
     wanted = wanted.withColumn("part", F.explode(F.expr(f"sequence(0L, greatest(1L, ceil(size / {BLOCK})) - 1)")))
 

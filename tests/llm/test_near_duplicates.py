@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pandas as pd
 
+from souk.llm import near_duplicates as near_duplicates_module
 from souk.llm.components import connected_components
 from souk.llm.near_duplicates import _cross_links, near_duplicates, shingle_hashes, without_near_duplicates
 
@@ -65,6 +66,24 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == expected
 
 
+def test_pages_of_one_template(spark, monkeypatch):
+    pick = random.Random(6)
+    template = [f"t{k}" for k in range(90)]
+    rows = []
+    for k in range(0, 80, 2):
+        own = [f"o{k}-{j}" for j in range(pick.choice([12, 22, 30]))]
+        rows.append((k, " ".join(template + own), None))
+        own[pick.randrange(len(own))] = "edited"
+        rows.append((k + 1, " ".join(template + own), None))
+    parted = []
+    whole = near_duplicates_module._parted
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 16)
+    monkeypatch.setattr(near_duplicates_module, "_parted", lambda *a: parted.append(whole(*a)) or parted[-1])
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == _expected(rows, 2)
+    assert len(parted) == 1
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
