@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from souk.llm import nearest
 from souk.llm.nearest import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, rank string"
@@ -36,6 +37,20 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_few_lists_are_read_of_clustered_vectors(spark, monkeypatch):
+    random = np.random.default_rng(12)
+    monkeypatch.setattr(nearest, "LIST_SIZE", 25)
+    monkeypatch.setattr(nearest, "BEAM", 16)
+    points = random.normal(size=(80, 16))[random.integers(0, 80, 6000)] + 0.5 * random.normal(size=(6000, 16))
+    vectors = spark.createDataFrame([(k, p.tolist(), None) for k, p in enumerate(points)], SCHEMA)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0")).collect()
+    hits = 0
+    for query in range(0, 6000, 50):
+        away = ((points - points[query]) ** 2).sum(axis=1)
+        hits += len({*np.argsort(away)[1:11]} & {r.vec_id for r in found if r.query_id == query})
+    assert len(found) == 1200 and hits >= 0.9 * len(found)
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(1, [1.0, 0.0], None), (2, [0.0, 1.0], None), (2, [0.0, 1.0], None)], SCHEMA)
     assert {(r.query_id, r["rank"], r.vec_id) for r in nearest_neighbours(few, few.where("vec_id = 1")).collect()} == {(1, 1, 2)}
