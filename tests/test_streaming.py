@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from souk.streaming import jobs
 from souk.streaming.dedup import append_first_per_key
 from tests.conftest import assert_rows_equal
@@ -75,6 +78,33 @@ def test_reviews_stream_keeps_first_label(spark, tmp_path):
     )
 
 
+@pytest.fixture
+def small_parts(spark):
+    """Few rows stay in as many parts as there are shuffle partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_reviews_of_one_file_are_labelled_by_several_tasks(spark, small_parts, tmp_path, monkeypatch):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    schema = (
+        "review_id string, order_id string, review_score bigint, review_comment_title string, "
+        "review_comment_message string, review_creation_date string, review_answer_timestamp string, arrival bigint"
+    )
+    land(spark, landing, [(f"r{k}", f"o{k}", 5, None, "Arrived early", "d", "t", k) for k in range(50)], schema)
+    tasks = []
+
+    def append(batch, *rest):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+        append_first_per_key(batch, *rest)
+
+    monkeypatch.setattr(jobs, "append_first_per_key", append)
+    assert jobs.classify_reviews(spark, landing, out, ckpt, "arrival").where("review_class = 'Delivery'").count() == 50
+    assert len(tasks) == 1
+    assert tasks[0] > 1
+
+
 def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     out, rows = str(tmp_path / "out"), [("a", 2, 1), ("a", 1, 0), ("b", 3, 2)]
     batches = [spark.createDataFrame(rows, "k string, v int, arrival int"), spark.createDataFrame([("a", 9, 3), ("c", 4, 4)], "k string, v int, arrival int")]
