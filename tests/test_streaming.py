@@ -59,6 +59,23 @@ def test_distinct_purchases_keep_late_repeats_out(spark, tmp_path):
     assert_rows_equal(final.collect(), [row, other])
 
 
+def test_state_has_few_parts(spark, tmp_path, monkeypatch):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    land(spark, landing, [("a", 0), ("b", 1), ("a", 2)], "k string, arrival bigint")
+    stream = spark.readStream.schema("k string, arrival bigint").parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(jobs, "STATE_PARTS", 2)
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        jobs.run_to_end(jobs.distinct_purchases_stream(stream, "arrival"), out, ckpt)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_rows_equal(spark.read.parquet(out).collect(), [("a",), ("b",)])
+    parts = [p for p in (tmp_path / "ckpt/state/0").iterdir() if p.name.isdigit()]
+    assert len(parts) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_reviews_stream_keeps_first_label(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
     schema = (
