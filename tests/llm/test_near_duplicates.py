@@ -6,9 +6,11 @@ import random
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from souk.llm import near_duplicates as near_duplicates_module
 from souk.llm.components import connected_components
+from souk.llm.id_filter import part_by_ids
 from souk.llm.near_duplicates import _cross_links, near_duplicates, shingle_hashes, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -66,6 +68,32 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == expected
 
 
+def test_texts_without_copies_are_not_moved(spark):
+    rows = [(k, " ".join(f"w{k}x{j}" for j in range(20)), None) for k in range(200)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([*rows, (200, *rows[0][1:])], 4), SCHEMA)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = without_near_duplicates(docs).select("doc_id", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    before = dict(docs.select("doc_id", F.spark_partition_id()).collect())
+    assert {doc_id for doc_id, _ in kept} == set(range(200))
+    assert sum(before[doc_id] == part for doc_id, part in kept) >= 190
+
+
+def test_rows_are_parted_by_ids(spark):
+    rows = spark.range(-5000, 45000).select(F.col("id").alias("doc_id"), F.lit(1).alias("page"))
+    rows = rows.union(spark.createDataFrame([(None, 2)], "doc_id long, page int"))
+    ids = rows.where("doc_id % 7 = 0").select("doc_id")
+    maybe, others = part_by_ids(rows, ids)
+    assert maybe.columns == others.columns == rows.columns
+    assert others.where("doc_id % 7 = 0").isEmpty()
+    assert ids.count() <= maybe.count() < 1.05 * ids.count()
+    assert maybe.count() + others.count() == rows.count()
+    assert part_by_ids(rows, ids.limit(0))[0].isEmpty()
+
+
 def test_pages_of_one_template(spark, monkeypatch):
     pick = random.Random(6)
     template = [f"t{k}" for k in range(90)]
